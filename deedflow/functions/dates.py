@@ -15,25 +15,25 @@ def parse_sale_date(c: Column) -> Column:
     """Parse 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM:SS' or 'M/D/YYYY' into a timestamp without zone.
 
     Surrounding whitespace is ignored. Text that does not name a real calendar date
-    and time ('2019-02-30', '00/00/0000', 'TBD') gives null.
+    and time ('2019-02-30', '00/00/0000', 'TBD') gives null. The two shape checks
+    are anchored patterns; the parts then come from one split of the text.
     """
     t = strip_whitespace(c)
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
-
     iso = t.rlike(ISO_PATTERN)
-    iso_timed = iso & (F.regexp_extract(t, ISO_PATTERN, 4) != "")
-    hh = F.when(iso_timed, part(ISO_PATTERN, 4)).otherwise(F.lit(0))
-    mi = F.when(iso_timed, part(ISO_PATTERN, 5)).otherwise(F.lit(0))
-    ss = F.when(iso_timed, part(ISO_PATTERN, 6)).otherwise(F.lit(0))
-    iso_ts = F.try_make_timestamp_ntz(
-        part(ISO_PATTERN, 1), part(ISO_PATTERN, 2), part(ISO_PATTERN, 3), hh, mi, ss.cast("decimal(16,6)")
-    )
-    us_ts = F.try_make_timestamp_ntz(
-        part(US_PATTERN, 3), part(US_PATTERN, 1), part(US_PATTERN, 2), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)")
-    )
-    return F.when(iso & (ss < 60), iso_ts).when(t.rlike(US_PATTERN), us_ts)
+    us = t.rlike(US_PATTERN)
+    parts = F.split(t, "[-/ :]")
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).cast("int")
+
+    year = F.when(iso, part(0)).otherwise(part(2))
+    month = F.when(iso, part(1)).otherwise(part(0))
+    day = F.when(iso, part(2)).otherwise(part(1))
+    hour = F.when(iso, F.coalesce(part(3), F.lit(0))).otherwise(F.lit(0))
+    minute = F.when(iso, F.coalesce(part(4), F.lit(0))).otherwise(F.lit(0))
+    second = F.when(iso, F.coalesce(part(5), F.lit(0))).otherwise(F.lit(0))
+    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
+    return F.when((iso & (second < 60)) | us, ts)
 
 
 def sale_year(ts: Column) -> Column:

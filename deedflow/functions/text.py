@@ -15,6 +15,22 @@ def null_token(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_token_of(name: str, strip_leading: bool = False, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+    """``null_token`` of input column ``name`` (after ``ltrim`` when ``strip_leading``).
+
+    Built from one SQL expression, so a wide row of fields costs one planner call
+    per field instead of one per token.
+    """
+    ref = "`" + name.replace("`", "``") + "`"
+    value = f"ltrim({ref})" if strip_leading else ref
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    return F.expr(f"CASE WHEN {value} IN ({listed}) THEN NULL ELSE {value} END")
+
+
 def strip_leading_spaces(c: Column) -> Column:
     """Remove leading U+0020 spaces only, as a reader that skips initial spaces does."""
     return F.ltrim(c)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.dates import parse_sale_date, sale_year
 from deedflow.functions.numbers import to_number
-from deedflow.functions.text import null_token, replace_whole, rstrip_whitespace, strip_leading_spaces
+from deedflow.functions.text import null_token_of, replace_whole, rstrip_whitespace
 from deedflow.operators.cleaning import canonical_category, price_value
 from deedflow.rules import (
     ADDRESS_PATCHES,
@@ -28,11 +28,11 @@ from deedflow.schema import CLEAN_FIELDS, NUMERIC_TYPES, SALE_FIELDS
 
 
 def _full(c: str) -> Column:
-    return null_token(F.col(c), NULL_TOKENS)
+    return null_token_of(c, False, NULL_TOKENS)
 
 
 def _market(c: str) -> Column:
-    return null_token(strip_leading_spaces(F.col(c)), NULL_TOKENS)
+    return null_token_of(c, True, NULL_TOKENS)
 
 
 def _not_blank_full() -> Column:

@@ -1,11 +1,13 @@
-"""The two cleaning presets as lazy ``df.transform`` chains.
+"""The two cleaning presets.
 
 ``clean_full`` is the batch script's cleaning: every non-blank line, 20 typed
 fields. ``clean_market`` is the notebook's: sales of $125,000 and up, filled with
 zeros where counts are missing, typed, with the sale year added.
 
-Both are row-local: the whole chain is one narrow projection and filter, with no
-shuffle, so it scales linearly with the input and never concentrates a key.
+Each preset composes its row-level steps (see ``deedflow.operators.cleaning``) in
+their required order — patches before the address split, fills before the casts —
+into one filter and one projection. The plan is narrow: no shuffle, no Python, one
+codegen span, so it scales linearly with the input and never concentrates a key.
 """
 
 from __future__ import annotations
@@ -13,51 +15,61 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedflow.operators import cleaning as C
+from deedflow.rules import FIRST_EXPORT_YEAR, LAST_EXPORT_YEAR, MIN_PRICE
 from deedflow.schema import CLEAN_FIELDS, STAGED_LINEAGE
 
 FULL_COLUMNS = CLEAN_FIELDS
 MARKET_COLUMNS = (*CLEAN_FIELDS, "year")
 
 
+def full_row(row: C.Row) -> tuple[C.Row, object]:
+    """The full preset's expressions and its keep condition over a raw row."""
+    r = C.tokens_row(row, "full")
+    keep = C.not_blank(r)
+    r = C.recode_row(r, "full")
+    r = C.patch_row(r)
+    r = C.numeric_row(r)
+    r = C.zip_row(r, "full")
+    r = C.dates_row(r)
+    r = C.categories_row(r)
+    r = C.split_row(r)
+    return r, keep
+
+
+def market_row(row: C.Row, floor: float = MIN_PRICE) -> tuple[C.Row, object]:
+    """The market preset's expressions and its keep condition over a raw row."""
+    r = C.tokens_row(row, "market")
+    keep = C.price_kept(r, floor)
+    r = C.recode_row(r, "market")
+    r = C.patch_row(r)
+    r = C.split_row(r)
+    r = C.fill_row(r)
+    r = C.numeric_row(r)
+    r = C.zip_row(r, "market")
+    r = C.dates_row(r)
+    r = C.categories_row(r)
+    r = C.year_row(r)
+    return r, keep
+
+
 def clean_full(df: DataFrame, lineage: Sequence[str] = STAGED_LINEAGE) -> DataFrame:
     """Full preset over raw sale lines (21 text fields plus lineage)."""
-    return (
-        df.transform(C.null_tokens, "full")
-        .transform(C.drop_blank_rows)
-        .transform(C.recode_neighborhoods, "full")
-        .transform(C.patch_by_address)
-        .transform(C.cast_numeric)
-        .transform(C.cast_zip, "full")
-        .transform(C.parse_dates)
-        .transform(C.canonicalize_categories)
-        .transform(C.split_address)
-        .select(*lineage, *FULL_COLUMNS)
-    )
-
-
-def clean_market(df: DataFrame, lineage: Sequence[str] = STAGED_LINEAGE) -> DataFrame:
+    r, keep = full_row(C.row_of(df))
+    return df.where(keep).select(*[r[c].alias(c) for c in (*lineage, *FULL_COLUMNS)])
+
+
+def clean_market(df: DataFrame, lineage: Sequence[str] = STAGED_LINEAGE, floor: float = MIN_PRICE) -> DataFrame:
     """Market preset over raw sale lines (21 text fields plus lineage)."""
-    return (
-        df.transform(C.null_tokens, "market")
-        .transform(C.filter_min_price)
-        .transform(C.recode_neighborhoods, "market")
-        .transform(C.patch_by_address)
-        .transform(C.split_address)
-        .transform(C.fill_nulls)
-        .transform(C.cast_numeric)
-        .transform(C.cast_zip, "market")
-        .transform(C.parse_dates)
-        .transform(C.canonicalize_categories)
-        .transform(C.add_sale_year)
-        .select(*lineage, *MARKET_COLUMNS)
-    )
-
-
-def exported_years(df: DataFrame, first: int = 2003, last: int = 2022, column: str = "year") -> DataFrame:
-    """Rows whose year text lies in ``first..last``; null years and others are left out."""
-    from pyspark.sql import functions as F
+    r, keep = market_row(C.row_of(df), floor)
+    return df.where(keep).select(*[r[c].alias(c) for c in (*lineage, *MARKET_COLUMNS)])
 
+
+def exported_years(
+    df: DataFrame, first: int = FIRST_EXPORT_YEAR, last: int = LAST_EXPORT_YEAR, column: str = "year"
+) -> DataFrame:
+    """Rows whose year text lies in ``first..last``; null years and others are left out."""
     years = [f"{y:04d}" for y in range(first, last + 1)]
     return df.where(F.col(column).isin(years))
