@@ -24,7 +24,7 @@ def parse_sale_date(c: Column) -> Column:
     parts = F.split(t, "[-/ :]")
 
     def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
     year = F.when(iso, part(0)).otherwise(part(2))
     month = F.when(iso, part(1)).otherwise(part(0))

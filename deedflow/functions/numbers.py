@@ -18,16 +18,27 @@ def parse_numeral(c: Column) -> Column:
     return F.when(t.rlike(NUMERAL_PATTERN), t.try_cast("double"))
 
 
+# Open bounds of the doubles whose value truncated toward zero fits each integer type.
+INTEGER_RANGES: dict[str, tuple[float, float]] = {
+    "tinyint": (-129.0, 128.0),
+    "smallint": (-32769.0, 32768.0),
+    "int": (-2147483649.0, 2147483648.0),
+    "bigint": (-9223372036854777856.0, 9223372036854775808.0),
+}
+
+
 def to_number(c: Column, target: str) -> Column:
     """Convert numeral text to ``target``.
 
     Integer targets take the value truncated toward zero and are null when out of
-    range; ``double`` keeps the parsed value.
+    range (checked before the cast, so no row raises); ``double`` keeps the value.
     """
     d = parse_numeral(c)
     if target == "double":
         return d
-    return F.when(F.abs(d) < F.lit(float("inf")), d).try_cast(target)
+    lo, hi = INTEGER_RANGES[target]
+    low = (d >= F.lit(-9.223372036854775808e18)) if target == "bigint" else (d > F.lit(lo))
+    return F.when(low & (d < F.lit(hi)), d.cast(target))
 
 
 def null_infinity(c: Column) -> Column:

@@ -21,10 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than the default parallelism."""
+    """Repartition ``df`` round-robin when it has fewer partitions than the default parallelism.
+
+    The optimizer would otherwise move later filters below the redistribution, back
+    onto the few scan tasks. The always-true filter on the partition id is not
+    deterministic, so it stays above the exchange and keeps later filters there too.
+    """
+    from pyspark.sql import functions as F
+
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df._jdf.queryExecution().executedPlan().execute().getNumPartitions() < cores:
+        return df.repartition(cores).where(F.spark_partition_id() >= 0)
     return df
 
 
