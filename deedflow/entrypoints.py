@@ -406,7 +406,7 @@ def stage_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     staged = S.stage_rows(io.sheet_rows(spark, folder))
     target = fresh_folder(spark, "stage")
     J.stage_workbooks(staged, target)
-    back = spark.read.parquet(target)
+    back = spark.read.schema(staged.schema).parquet(target)
     return back.select("stem", "row_idx", "kind", "cells")
 
 

@@ -78,15 +78,17 @@ def export_by_year(
     rows = exported_years(market, first, last)
     parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
     write_csv(rows.repartitionByRange(parts, "year", *order), out_dir, partition_by=["year"])
-    back = read_csv_positional(rows.sparkSession, out_dir, [c for c in rows.columns if c != "year"])
-    return back.groupBy(F.col("year").cast("string").alias("year")).agg(F.count(F.lit(1)).alias("rows"))
+    back = read_export(rows.sparkSession, out_dir, rows.columns)
+    return back.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_export(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Read a yearly export back; ``year`` comes from the folder names, as text."""
-    return read_csv_positional(spark, out_dir, [c for c in columns if c != "year"]).withColumn(
-        "year", F.lpad(F.col("year").cast("string"), 4, "0")
-    )
+    """Read a yearly export back as text; ``year`` comes from the folder names.
+
+    The schema is given, so an export without any year folder reads as an empty table.
+    """
+    names = [*[c for c in columns if c != "year"], "year"]
+    return read_csv_positional(spark, out_dir, names)
 
 
 def csv_round_trip(raw: DataFrame, folder: str, verify: bool = True) -> DataFrame:
@@ -123,7 +125,7 @@ def full_from_workbooks(rows: DataFrame, stage_dir: str, out_dir: str) -> DataFr
         log.info("full_from_workbooks: skipped %d workbooks (%s)", r["count"], r["reason"])
     staged = S.stage_rows(rows, headers)
     stage_workbooks(staged, stage_dir)
-    data = spark.read.parquet(stage_dir).where(F.col("kind") == "data")
+    data = spark.read.schema(staged.schema).parquet(stage_dir).where(F.col("kind") == "data")
     bound = S.bind_columns(data, SHEET_LINEAGE)
     cleaned = clean_full(bound, SHEET_LINEAGE)
     write_cleaned(cleaned, out_dir, "full_from_workbooks")
@@ -153,7 +155,7 @@ def market_from_workbooks(rows: DataFrame, layouts: DataFrame, stage_dir: str, o
     observed, obs = _count_observed(bound, "stacked")
     observed.write.mode("overwrite").parquet(stage_dir)
     log.info("market_from_workbooks: stacked %d rows", obs.get["rows"])
-    stacked = spark.read.parquet(stage_dir)
+    stacked = spark.read.schema(bound.schema).parquet(stage_dir)
     cleaned = clean_market(stacked, SHEET_LINEAGE)
     exported = exported_years(cleaned)
     counts = export_by_year(cleaned, out_dir, order=SHEET_LINEAGE)
