@@ -93,6 +93,21 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return T.approx_price_quantiles(_market(spark, folder))
 
 
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Market sales per (sale year, month, borough) with exact median price."""
+    return T.monthly_sales(_market(spark, folder))
+
+
+def price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Market sales per (sale year, borough, price band)."""
+    return T.price_bands(_market(spark, folder))
+
+
+def repeat_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax lots sold more than once, with first and last sale and the price change."""
+    return T.repeat_sales(_market(spark, folder))
+
+
 # ---- cleaning steps ----------------------------------------------------------
 
 

@@ -148,3 +148,55 @@ __all__ = [
     "trends_by_neighborhood",
     "yearly_median_change",
 ]
+
+
+def monthly_sales(market: DataFrame) -> DataFrame:
+    """Exported market sales per (year, month, borough) with exact median price, for seasonal views."""
+    rows = exported_years(market).withColumn("month", F.month("sale_date").cast("int"))
+    out = grouped_median(
+        rows, ["year", "month", "borough"], "sale_price", alias="median_price", with_totals=True,
+        count_alias="sales", sum_alias="total_price",
+    )
+    return out.select("year", "month", "borough", "sales", "total_price", "median_price")
+
+
+# Lower bounds of the price bands of the dashboard's distribution view, in dollars.
+PRICE_BANDS = (125000.0, 250000.0, 500000.0, 1000000.0, 5000000.0)
+
+
+def price_bands(market: DataFrame, bands: tuple[float, ...] = PRICE_BANDS) -> DataFrame:
+    """Exported market sales per (year, borough, price band); a band is named by its lower bound."""
+    price = F.col("sale_price")
+    band = None
+    for lo in sorted(bands, reverse=True):
+        band = F.when(price >= lo, F.lit(lo)) if band is None else band.when(price >= lo, F.lit(lo))
+    return (
+        exported_years(market)
+        .withColumn("band_floor", band)
+        .groupBy("year", "borough", "band_floor")
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("sale_price").alias("total_price"))
+    )
+
+
+def repeat_sales(market: DataFrame) -> DataFrame:
+    """Tax lots (borough, block, lot) with two or more dated market sales: first and last sale and the change.
+
+    First and last come from ``min_by``/``max_by`` on (sale_date, source_file,
+    line_no), aggregates that combine map-side, so a lot with very many sales
+    (a large condominium) never gathers its rows in one task.
+    """
+    rows = exported_years(market).where(
+        F.col("borough").isNotNull() & F.col("block").isNotNull() & F.col("lot").isNotNull()
+    )
+    order = F.struct("sale_date", "source_file", "line_no")
+    agg = rows.groupBy("borough", "block", "lot").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.min_by(F.struct("sale_date", "sale_price"), order).alias("f"),
+        F.max_by(F.struct("sale_date", "sale_price"), order).alias("l"),
+    )
+    return agg.where(F.col("sales") >= 2).select(
+        "borough", "block", "lot", "sales",
+        F.col("f.sale_date").alias("first_date"), F.col("f.sale_price").alias("first_price"),
+        F.col("l.sale_date").alias("last_date"), F.col("l.sale_price").alias("last_price"),
+        F.when(F.col("f.sale_price") != 0, (F.col("l.sale_price") - F.col("f.sale_price")) / F.col("f.sale_price")).alias("change"),
+    )

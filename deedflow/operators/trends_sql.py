@@ -44,3 +44,27 @@ SALES_VOLUME_ALL_SQL = (
     "count(*) FILTER (WHERE sale_price = 0) AS zero_price, count(*) FILTER (WHERE sale_price IS NULL) AS no_price, "
     f"count(*) FILTER (WHERE sale_price >= 125000) AS market FROM ({CLEAN_FULL_SQL}) f GROUP BY ALL"
 )
+
+MONTHLY_SALES_SQL = (
+    "SELECT year, CAST(month(sale_date) AS INTEGER) AS month, borough, count(*) AS sales, sum(sale_price) AS total_price, "
+    f"median(sale_price) AS median_price FROM ({EXPORTED_MARKET_SQL}) m GROUP BY ALL"
+)
+
+PRICE_BANDS_SQL = (
+    "SELECT year, borough, CASE WHEN sale_price >= 5000000 THEN 5000000.0 WHEN sale_price >= 1000000 THEN 1000000.0 "
+    "WHEN sale_price >= 500000 THEN 500000.0 WHEN sale_price >= 250000 THEN 250000.0 WHEN sale_price >= 125000 THEN 125000.0 END "
+    f"AS band_floor, count(*) AS sales, sum(sale_price) AS total_price FROM ({EXPORTED_MARKET_SQL}) m GROUP BY ALL"
+)
+
+REPEAT_SALES_SQL = (
+    "SELECT borough, block, lot, count(*) AS sales, "
+    "arg_min(sale_date, (sale_date, source_file COLLATE C, line_no)) AS first_date, "
+    "arg_min(sale_price, (sale_date, source_file COLLATE C, line_no)) AS first_price, "
+    "arg_max(sale_date, (sale_date, source_file COLLATE C, line_no)) AS last_date, "
+    "arg_max(sale_price, (sale_date, source_file COLLATE C, line_no)) AS last_price, "
+    "CASE WHEN arg_min(sale_price, (sale_date, source_file COLLATE C, line_no)) <> 0 THEN "
+    "(arg_max(sale_price, (sale_date, source_file COLLATE C, line_no)) - arg_min(sale_price, (sale_date, source_file COLLATE C, line_no))) "
+    "/ arg_min(sale_price, (sale_date, source_file COLLATE C, line_no)) END AS change "
+    f"FROM ({EXPORTED_MARKET_SQL}) m WHERE borough IS NOT NULL AND block IS NOT NULL AND lot IS NOT NULL "
+    "GROUP BY borough, block, lot HAVING count(*) >= 2"
+)

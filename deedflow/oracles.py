@@ -25,6 +25,9 @@ def oracle_queries() -> dict[str, str]:
         "price_per_sqft_trends": T.PRICE_PER_SQFT_TRENDS_SQL,
         "sales_volume_all": T.SALES_VOLUME_ALL_SQL,
         "sales_trends_stream": T.SALES_TRENDS_SQL,
+        "monthly_sales": T.MONTHLY_SALES_SQL,
+        "price_bands": T.PRICE_BANDS_SQL,
+        "repeat_sales": T.REPEAT_SALES_SQL,
         "neighborhood_spellings": R.NEIGHBORHOOD_SPELLINGS_SQL,
         "null_tokens": P.NULL_TOKENS_FULL_SQL,
         "drop_blank_rows": P.DROP_BLANK_ROWS_SQL,
