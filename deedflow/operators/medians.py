@@ -7,12 +7,16 @@ ranks by counting instead:
 
 1. count each distinct (group, value) pair — a map-side-combined aggregate, so a
    hot group is spread over many keys;
-2. place every distinct value in an order-preserving logarithmic bucket and count
-   rows per (group, bucket), a table of at most a few thousand rows per group;
-3. running sums over those bucket counts locate the one or two buckets holding the
-   middle ranks;
-4. only the distinct values of those buckets are ranked, partitioned by
-   (group, bucket), which bounds every task by the values of one narrow bucket.
+2. place every distinct value in an order-preserving logarithmic bucket (64 per
+   doubling) and count rows per (group, bucket): at most a few thousand rows per
+   group, whose running sums locate the one or two buckets holding the middle ranks;
+3. split only those buckets into 4096 equal-width sub-buckets and locate the middle
+   ranks again, so even a bucket with very many distinct values (prices per square
+   foot, say) is cut down before anything is sorted;
+4. rank the distinct values of the one or two target sub-buckets, partitioned by
+   (group, bucket, sub-bucket).
+
+Every window runs over bucket counts or one narrow sub-bucket, never over a group.
 """
 
 from __future__ import annotations
@@ -47,6 +51,31 @@ def _on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> list[Column]:
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
 
+SUB_BUCKETS = 4096
+
+
+def sub_bucket(v: Column, lo: Column, hi: Column, parts: int = SUB_BUCKETS) -> Column:
+    """Equal-width position of ``v`` in ``[lo, hi]`` as 0..parts-1; never decreases as ``v`` grows."""
+    pos = F.floor((v - lo) / (hi - lo) * F.lit(float(parts)))
+    return F.when(hi > lo, F.least(pos, F.lit(parts - 1))).otherwise(F.lit(0)).cast("long")
+
+
+def _hits(before: str, upto: str) -> Column:
+    def hit(k: str) -> Column:
+        return (F.col(before) < F.col(k)) & (F.col(upto) >= F.col(k))
+
+    return hit("__k1") | hit("__k2")
+
+
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Inner join on ``on`` with null-safe equality; ``left``'s key columns and ``keep`` from ``right``."""
+    lj, rj = left.alias("__l"), right.alias("__r")
+    cond = [F.col(f"__l.{k}").eqNullSafe(F.col(f"__r.{k}")) for k in on]
+    return lj.join(rj, on=cond, how="inner").select(
+        *[F.col(f"__l.{c}").alias(c) for c in left.columns], *[F.col(f"__r.{c}").alias(c) for c in keep]
+    )
+
+
 def grouped_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -75,46 +104,61 @@ def grouped_median(
         .withColumn("__b", value_bucket(F.col("__v")))
     )
     per_group = Window.partitionBy(*keys)
-    bc = (
+    upto = Window.unboundedPreceding
+    level1 = (
         vc.groupBy(*keys, "__b")
-        .agg(F.sum("__c").alias("__bc"), F.sum(F.col("__v") * F.col("__c")).alias("__bs"))
-        .withColumn("__cum", F.sum("__bc").over(per_group.orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)))
+        .agg(
+            F.sum("__c").alias("__bc"),
+            F.sum(F.col("__v") * F.col("__c")).alias("__bs"),
+            F.min("__v").alias("__lo"),
+            F.max("__v").alias("__hi"),
+        )
+        .withColumn("__cum", F.sum("__bc").over(per_group.orderBy("__b").rowsBetween(upto, 0)))
         .withColumn("__n", F.sum("__bc").over(per_group))
         .withColumn("__tot", F.sum("__bs").over(per_group))
         .withColumn("__before", F.col("__cum") - F.col("__bc"))
         .withColumn("__k1", F.floor((F.col("__n") + 1) / 2))
         .withColumn("__k2", F.floor(F.col("__n") / 2) + 1)
     )
-    targets = bc.where(
-        ((F.col("__before") < F.col("__k1")) & (F.col("__cum") >= F.col("__k1")))
-        | ((F.col("__before") < F.col("__k2")) & (F.col("__cum") >= F.col("__k2")))
-    ).select(*keys, "__b", "__before", "__k1", "__k2", "__n", "__tot")
-    t = targets.alias("t")
-    v = vc.alias("v")
-    cond = [F.col(f"v.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys] + [F.col("v.__b").eqNullSafe(F.col("t.__b"))]
-    cand = v.join(t, on=cond, how="inner").select(
-        *[F.col(f"v.{k}").alias(k) for k in keys],
-        F.col("v.__b").alias("__b"),
-        F.col("v.__v").alias("__v"),
-        F.col("v.__c").alias("__c"),
-        "t.__before",
-        "t.__k1",
-        "t.__k2",
-        "t.__n",
-        "t.__tot",
+    targets1 = level1.where(_hits("__before", "__cum")).select(
+        *keys, "__b", "__before", "__k1", "__k2", "__n", "__tot", "__lo", "__hi"
+    )
+    in_bucket = _join(vc, targets1, [*keys, "__b"], ["__before", "__k1", "__k2", "__n", "__tot", "__lo", "__hi"])
+    in_bucket = in_bucket.withColumn("__s", sub_bucket(F.col("__v"), F.col("__lo"), F.col("__hi")))
+    level2 = (
+        in_bucket.groupBy(*keys, "__b", "__s")
+        .agg(
+            F.sum("__c").alias("__sc"),
+            F.max("__before").alias("__before"),
+            F.max("__k1").alias("__k1"),
+            F.max("__k2").alias("__k2"),
+        )
+        .withColumn(
+            "__cum2",
+            F.col("__before")
+            + F.sum("__sc").over(Window.partitionBy(*keys, "__b").orderBy("__s").rowsBetween(upto, 0)),
+        )
+        .withColumn("__before2", F.col("__cum2") - F.col("__sc"))
+    )
+    targets2 = level2.where(_hits("__before2", "__cum2")).select(*keys, "__b", "__s", "__before2")
+    cand = _join(
+        in_bucket.select(*keys, "__b", "__s", "__v", "__c", "__k1", "__k2", "__n", "__tot"),
+        targets2,
+        [*keys, "__b", "__s"],
+        ["__before2"],
     )
-    in_bucket = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = cand.withColumn("__hi", F.col("__before") + F.sum("__c").over(in_bucket)).withColumn(
-        "__lo", F.col("__hi") - F.col("__c")
+    in_sub = Window.partitionBy(*keys, "__b", "__s").orderBy("__v").rowsBetween(upto, 0)
+    ranked = cand.withColumn("__upto", F.col("__before2") + F.sum("__c").over(in_sub)).withColumn(
+        "__from", F.col("__upto") - F.col("__c")
     )
 
     def hit(k: str) -> Column:
-        return (F.col("__lo") < F.col(k)) & (F.col("__hi") >= F.col(k))
+        return (F.col("__from") < F.col(k)) & (F.col("__upto") >= F.col(k))
 
     median = (F.sum(F.when(hit("__k1"), F.col("__v"))) + F.sum(F.when(hit("__k2"), F.col("__v")))) / F.lit(2.0)
     aggs = [median.alias(alias)]
     if with_totals:
-        aggs += [F.first("__n").alias(count_alias), F.first("__tot").alias(sum_alias)]
+        aggs += [F.max("__n").alias(count_alias), F.max("__tot").alias(sum_alias)]
     return ranked.groupBy(*keys).agg(*aggs)
 
 

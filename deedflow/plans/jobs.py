@@ -67,17 +67,16 @@ def export_by_year(
     out_dir: str,
     first: int = FIRST_EXPORT_YEAR,
     last: int = LAST_EXPORT_YEAR,
-    order: Sequence[str] = STAGED_LINEAGE,
 ) -> DataFrame:
     """Write market rows of years ``first..last`` as one CSV part folder per year, replacing the export.
 
-    Rows are range-partitioned on (year, lineage) before the write, so a year with
-    many rows is spread over several tasks while each task writes few years. Returns
-    the rows written per year, read back from the output with its year column.
+    Rows are rebalanced on the year before the write: adaptive execution groups each
+    year's rows and splits a year larger than the advisory partition size over
+    several tasks, so each task writes one year's files and no task writes a huge
+    year alone. Returns the rows written per year, read back with the year column.
     """
     rows = exported_years(market, first, last)
-    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
-    write_csv(rows.repartitionByRange(parts, "year", *order), out_dir, partition_by=["year"])
+    write_csv(rows.hint("rebalance", "year"), out_dir, partition_by=["year"])
     back = read_export(rows.sparkSession, out_dir, rows.columns)
     return back.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -137,7 +136,7 @@ def stage_workbooks(staged: DataFrame, stage_dir: str) -> None:
     clash = S.stem_conflicts(staged).limit(5).collect()
     if clash:
         raise ValueError(f"workbooks share a stem and would overwrite each other: {[r['stem'] for r in clash]}")
-    staged.write.mode("overwrite").partitionBy("stem").parquet(stage_dir)
+    staged.hint("rebalance", "stem").write.mode("overwrite").partitionBy("stem").parquet(stage_dir)
     log.info("stage_workbooks: staged workbooks under %s", stage_dir)
 
 
@@ -158,7 +157,7 @@ def market_from_workbooks(rows: DataFrame, layouts: DataFrame, stage_dir: str, o
     stacked = spark.read.schema(bound.schema).parquet(stage_dir)
     cleaned = clean_market(stacked, SHEET_LINEAGE)
     exported = exported_years(cleaned)
-    counts = export_by_year(cleaned, out_dir, order=SHEET_LINEAGE)
+    counts = export_by_year(cleaned, out_dir)
     for r in counts.orderBy("year").collect():
         log.info("market_from_workbooks: year %s has %d rows", r["year"], r["rows"])
     return exported
@@ -225,7 +224,7 @@ def refresh_year_partitions(
         current.limit(1).count()
     except Exception:
         annual = clean_market(S.bind_columns(S.read_fixed_layouts(rows.where(~is_rolling), layouts), SHEET_LINEAGE), SHEET_LINEAGE)
-        export_by_year(annual, export_dir, order=SHEET_LINEAGE)
+        export_by_year(annual, export_dir)
         current = read_export(spark, export_dir, columns)
     fresh = exported_years(
         clean_market(S.bind_columns(S.read_fixed_layouts(rows.where(is_rolling), layouts), SHEET_LINEAGE), SHEET_LINEAGE)
@@ -240,7 +239,7 @@ def refresh_year_partitions(
     )
     refreshed = kept.unionByName(fresh_text).checkpoint(eager=True)
     (
-        refreshed.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), "year", *SHEET_LINEAGE)
+        refreshed.hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)

@@ -74,7 +74,7 @@ def test_refresh_rewrites_only_touched_years(spark):
     layouts = spark.read.parquet(f"{src}/sheet_layouts.parquet")
     export = f"{fresh()}/production"
     annual = clean_market(S.bind_columns(S.read_fixed_layouts(rows.where(~F.col("source_file").startswith("rollingsales_")), layouts), ("source_file", "row_idx")), ("source_file", "row_idx"))
-    J.export_by_year(annual, export, order=("source_file", "row_idx"))
+    J.export_by_year(annual, export)
     before = {d: sorted(os.listdir(f"{export}/{d}")) for d in os.listdir(export) if d.startswith("year=")}
     out = {r["year"]: (r["rows"], r["refreshed"]) for r in J.refresh_year_partitions(rows, layouts, export).collect()}
     touched = {y for y, (_, t) in out.items() if t}
