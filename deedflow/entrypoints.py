@@ -334,12 +334,9 @@ def list_source_files(spark: SparkSession, folder: str, landing: str = "/landing
 
 
 def route_by_extension(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoder per listed file; others marked skipped and reported."""
-    import logging
-
+    """Decoder per listed file; the skipped files are written as a report table."""
     routed = L.route_by_extension(L.list_source_files(io.raw_files(spark, folder)))
-    skipped = routed.where(F.col("skipped")).count()
-    logging.getLogger("deedflow").info("route_by_extension: %d listed files have no decoder and are skipped", skipped)
+    J.write_report(routed.where(F.col("skipped")).select("file_name"), fresh_folder(spark, "reports"), "skipped_files")
     return routed
 
 
@@ -418,8 +415,10 @@ def ragged_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Header and data rows per stem, written to a stage area."""
-    staged = S.stage_rows(io.sheet_rows(spark, folder))
+    rows = io.sheet_rows(spark, folder)
+    staged = S.stage_rows(rows)
     target = fresh_folder(spark, "stage")
+    J.write_report(S.skipped_workbooks(rows), f"{target}_reports", "skipped_workbooks")
     J.stage_workbooks(staged, target)
     back = spark.read.schema(staged.schema).parquet(target)
     return back.select("stem", "row_idx", "kind", "cells")

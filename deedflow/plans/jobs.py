@@ -32,6 +32,15 @@ def _count_observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def write_report(report: DataFrame, out_dir: str, name: str) -> str:
+    """Write a small report table as Parquet under ``out_dir/name`` and log where it is; returns the path."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    observed, obs = _count_observed(report, name)
+    observed.write.mode("overwrite").parquet(path)
+    log.info("%s: %d rows written to %s", name, obs.get["rows"], path)
+    return path
+
+
 def write_cleaned(cleaned: DataFrame, out_dir: str, name: str) -> int:
     """Write a cleaned table as one headed CSV file set, replacing the previous output; returns its rows."""
     observed, obs = _count_observed(cleaned, name)
@@ -110,18 +119,24 @@ def csv_round_trip(raw: DataFrame, folder: str, verify: bool = True) -> DataFram
     return back
 
 
-def full_from_workbooks(rows: DataFrame, stage_dir: str, out_dir: str) -> DataFrame:
+def full_from_workbooks(rows: DataFrame, stage_dir: str, out_dir: str, report_dir: str | None = None) -> DataFrame:
     """The script's job over decoded sheets: detect headers, stage, stack, clean with the full preset, write.
 
-    Files with no decoder for their suffix or no header row are reported and
-    skipped; two workbooks with the same stem fail the job. The staged rows are
-    written once as Parquet partitioned by stem and the cleaning reads them back.
+    The decoder and header row of every workbook are written as a report table
+    (under ``report_dir``, by default beside the stage area). Files with no decoder
+    for their suffix or no header row are skipped and listed there; two workbooks
+    with the same stem fail the job. The staged rows are written once as Parquet
+    partitioned by stem and the cleaning reads them back.
     """
     spark = rows.sparkSession
     headers = S.locate_header_row(rows)
-    skipped = S.skipped_workbooks(rows, headers)
-    for r in skipped.groupBy("reason").count().collect():
-        log.info("full_from_workbooks: skipped %d workbooks (%s)", r["count"], r["reason"])
+    reports = report_dir or f"{stage_dir.rstrip('/')}_reports"
+    write_report(
+        headers.select("source_file", S.decoder_for(F.col("source_file")).alias("decoder"), "header_idx"),
+        reports,
+        "workbook_headers",
+    )
+    write_report(S.skipped_workbooks(rows, headers), reports, "skipped_workbooks")
     staged = S.stage_rows(rows, headers)
     stage_workbooks(staged, stage_dir)
     data = spark.read.schema(staged.schema).parquet(stage_dir).where(F.col("kind") == "data")
