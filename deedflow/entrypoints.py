@@ -225,6 +225,85 @@ def export_market_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return J.export_by_year(_market(spark, folder), fresh_folder(spark, "export_market_by_year"))
 
 
+# ---- single rules over the sale lines -----------------------------------------
+
+
+def rstrip_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Category and neighborhood with trailing whitespace removed (after the full null tokens)."""
+    from deedflow.functions.text import rstrip_whitespace
+
+    t = _tokens(spark, folder)
+    return t.select(
+        *LINEAGE,
+        rstrip_whitespace(F.col("building_class_category")).alias("building_class_category"),
+        rstrip_whitespace(F.col("neighborhood")).alias("neighborhood"),
+    )
+
+
+def replace_double_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Category with each pair of spaces halved once, after trailing whitespace is removed."""
+    from deedflow.functions.text import replace_double_spaces as halve
+    from deedflow.functions.text import rstrip_whitespace
+
+    t = _tokens(spark, folder)
+    return t.select(*LINEAGE, halve(rstrip_whitespace(F.col("building_class_category"))).alias("building_class_category"))
+
+
+def strip_commas(spark: SparkSession, folder: str) -> DataFrame:
+    """Apartment number with every comma removed."""
+    from deedflow.functions.text import strip_commas as drop_commas
+
+    return _tokens(spark, folder).select(*LINEAGE, drop_commas(F.col("apartment_number")).alias("apartment_number"))
+
+
+def sale_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-digit sale year of every line, null when the date does not parse."""
+    return parse_sale_date(spark, folder).select(*LINEAGE, "year")
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines after the null tokens without the easement field."""
+    return _tokens(spark, folder).drop("easement")
+
+
+def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose address contains a comma (null addresses do not)."""
+    return _tokens(spark, folder).where(F.col("address").contains(",")).select(*LINEAGE, "address")
+
+
+def filter_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Market rows of the exported sale years 2003 to 2022."""
+    from deedflow.plans.presets import exported_years
+
+    return exported_years(_market(spark, folder))
+
+
+def sort_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the landing folder's entries with their 1-based position in code-point order."""
+    names = L.list_source_files(io.raw_files(spark, folder)).select("file_name")
+    return R.sorted_positions(names, "file_name")
+
+
+def union_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Bound rows of every listed workbook stacked by name, duplicates kept."""
+    return S.union_all_sheets(io.sheet_rows(spark, folder), io.sheet_layouts(spark, folder)).drop("era")
+
+
+def write_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the exported market rows as one folder per sale year; rows written per year."""
+    return J.export_by_year(_market(spark, folder), fresh_folder(spark, "by_year"))
+
+
+def write_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the full preset as headed CSV and read it back as text."""
+    from deedflow.plans.presets import FULL_COLUMNS
+    from deedflow.sources.csv_io import read_csv_positional, write_csv as write
+
+    target = fresh_folder(spark, "prod")
+    write(_full(spark, folder), target)
+    return read_csv_positional(spark, target, [*LINEAGE, *FULL_COLUMNS])
+
+
 # ---- reports -----------------------------------------------------------------
 
 

@@ -49,3 +49,8 @@ LANDING_INVENTORY_SQL = (
     f"FROM (SELECT DISTINCT {FILE_NAME} AS file_name FROM fetch_responses) a "
     f"FULL OUTER JOIN ({LIST_SOURCE_FILES_SQL}) b ON a.file_name = b.file_name"
 )
+
+SORT_VALUES_SQL = (
+    "SELECT file_name, CAST(row_number() OVER (ORDER BY file_name COLLATE C) AS INTEGER) AS position "
+    f"FROM ({LIST_SOURCE_FILES_SQL}) l"
+)

@@ -108,3 +108,8 @@ ROLLING_SALES_STREAM_SQL = (
     f"sale_price, sale_date, year FROM ({clean_market_sql(f'({_LAYOUT_LINES})', ('source_file', 'row_idx'))}) m "
     "WHERE starts_with(source_file, 'rollingsales_')"
 )
+
+UNION_ALL_SQL = (
+    f"SELECT r.source_file, r.row_idx, {', '.join(f'r.cells[{i + 1}] AS {f}' for i, f in enumerate(SALE_FIELDS))} "
+    "FROM sheet_rows r JOIN sheet_layouts l ON l.file_name = r.source_file WHERE r.row_idx > l.skip_rows"
+)

@@ -47,6 +47,16 @@ def oracle_queries() -> dict[str, str]:
         "clean_market": P.CLEAN_MARKET_SQL,
         "clean_full_stream": P.CLEAN_FULL_STREAM_SQL,
         "export_market_by_year": P.EXPORT_MARKET_BY_YEAR_SQL,
+        "rstrip_text": P.RSTRIP_TEXT_SQL,
+        "replace_double_spaces": P.REPLACE_DOUBLE_SPACES_SQL,
+        "strip_commas": P.STRIP_COMMAS_SQL,
+        "sale_year": P.SALE_YEAR_SQL,
+        "drop_columns": P.DROP_COLUMNS_SQL,
+        "filter_contains": P.FILTER_CONTAINS_SQL,
+        "filter_years": P.FILTER_YEARS_SQL,
+        "write_by_year": P.WRITE_BY_YEAR_SQL,
+        "sort_values": L.SORT_VALUES_SQL,
+        "union_all": S.UNION_ALL_SQL,
         "table_shape": R.TABLE_SHAPE_SQL,
         "cardinality_report": R.CARDINALITY_REPORT_SQL,
         "distinct_values": R.DISTINCT_VALUES_SQL,

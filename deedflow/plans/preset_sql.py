@@ -224,3 +224,18 @@ CLEAN_FULL_STREAM_SQL = (
 )
 
 EXPORT_MARKET_BY_YEAR_SQL = f"SELECT year, count(*) AS rows FROM ({EXPORTED_MARKET_SQL}) m GROUP BY year"
+
+RSTRIP_TEXT_SQL = (
+    f"SELECT source_file, line_no, rtrim(building_class_category, {WS}) AS building_class_category, "
+    f"rtrim(neighborhood, {WS}) AS neighborhood FROM ({NULL_TOKENS_FULL_SQL}) t"
+)
+REPLACE_DOUBLE_SPACES_SQL = (
+    f"SELECT source_file, line_no, replace(rtrim(building_class_category, {WS}), '  ', ' ') AS building_class_category "
+    f"FROM ({NULL_TOKENS_FULL_SQL}) t"
+)
+STRIP_COMMAS_SQL = f"SELECT source_file, line_no, replace(apartment_number, ',', '') AS apartment_number FROM ({NULL_TOKENS_FULL_SQL}) t"
+SALE_YEAR_SQL = f"SELECT source_file, line_no, year FROM ({PARSE_SALE_DATE_SQL}) t"
+DROP_COLUMNS_SQL = f"SELECT * EXCLUDE (easement) FROM ({NULL_TOKENS_FULL_SQL}) t"
+FILTER_CONTAINS_SQL = f"SELECT source_file, line_no, address FROM ({NULL_TOKENS_FULL_SQL}) t WHERE strpos(address, ',') > 0"
+FILTER_YEARS_SQL = EXPORTED_MARKET_SQL
+WRITE_BY_YEAR_SQL = EXPORT_MARKET_BY_YEAR_SQL
