@@ -51,8 +51,8 @@ MONTHLY_SALES_SQL = (
 )
 
 PRICE_BANDS_SQL = (
-    "SELECT year, borough, CASE WHEN sale_price >= 5000000 THEN 5000000.0 WHEN sale_price >= 1000000 THEN 1000000.0 "
-    "WHEN sale_price >= 500000 THEN 500000.0 WHEN sale_price >= 250000 THEN 250000.0 WHEN sale_price >= 125000 THEN 125000.0 END "
+    "SELECT year, borough, CAST(CASE WHEN sale_price >= 5000000 THEN 5000000 WHEN sale_price >= 1000000 THEN 1000000 "
+    "WHEN sale_price >= 500000 THEN 500000 WHEN sale_price >= 250000 THEN 250000 WHEN sale_price >= 125000 THEN 125000 END AS DOUBLE) "
     f"AS band_floor, count(*) AS sales, sum(sale_price) AS total_price FROM ({EXPORTED_MARKET_SQL}) m GROUP BY ALL"
 )
 
