@@ -229,18 +229,15 @@ def refresh_year_partitions(
     read and replaced by the same job.
     """
     spark = rows.sparkSession
-    from deedflow.workspace import ensure_checkpoint_dir
+    from deedflow.workspace import ensure_checkpoint_dir, path_exists
 
     ensure_checkpoint_dir(spark)
     columns = [*SHEET_LINEAGE, *MARKET_COLUMNS]
     is_rolling = F.col("source_file").startswith(prefix)
-    try:
-        current = read_export(spark, export_dir, columns)
-        current.limit(1).count()
-    except Exception:
+    if not path_exists(spark, export_dir):
         annual = clean_market(S.bind_columns(S.read_fixed_layouts(rows.where(~is_rolling), layouts), SHEET_LINEAGE), SHEET_LINEAGE)
         export_by_year(annual, export_dir)
-        current = read_export(spark, export_dir, columns)
+    current = read_export(spark, export_dir, columns)
     fresh = exported_years(
         clean_market(S.bind_columns(S.read_fixed_layouts(rows.where(is_rolling), layouts), SHEET_LINEAGE), SHEET_LINEAGE)
     )
