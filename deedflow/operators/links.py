@@ -79,19 +79,36 @@ def path_parts(responses: DataFrame) -> DataFrame:
     )
 
 
-def land_responses(responses: DataFrame, require_ok: bool = False) -> DataFrame:
-    """One winning fetch per file name: the counted fetch with the largest seq.
+def landing_winners(responses: DataFrame, require_ok: bool = False) -> DataFrame:
+    """Per file name, the counted fetch with the largest seq: file_name, seq, url, status.
 
-    With ``require_ok`` only status-200 fetches count. Output: file_name, seq, url,
-    status, content.
+    A map-side-combined ``max_by`` over small columns; bodies are not carried through
+    the aggregation.
     """
     rows = responses.withColumn("file_name", file_name(F.col("url")))
     if require_ok:
         rows = rows.where(F.col("status") == 200)
-    win = F.max_by(F.struct("seq", "url", "status", "content"), F.col("seq")).alias("w")
-    return rows.groupBy("file_name").agg(win).select(
-        "file_name", "w.seq", "w.url", "w.status", "w.content"
-    )
+    win = F.max_by(F.struct("seq", "url", "status"), F.col("seq")).alias("w")
+    return rows.groupBy("file_name").agg(win).select("file_name", "w.seq", "w.url", "w.status")
+
+
+def with_bodies(winners: DataFrame, responses: DataFrame) -> DataFrame:
+    """Attach each winning fetch's body by its unique seq.
+
+    The winners are one row per file name, so adaptive execution broadcasts them
+    when small and the bodies are read in place instead of shuffled.
+    """
+    bodies = responses.select("seq", "content")
+    return winners.join(bodies, on="seq", how="left").select("file_name", "seq", "url", "status", "content")
+
+
+def land_responses(responses: DataFrame, require_ok: bool = False) -> DataFrame:
+    """One winning fetch per file name: the counted fetch with the largest seq.
+
+    With ``require_ok`` only status-200 fetches count. Output: file_name, seq, url,
+    status, content (null when the winning body is null).
+    """
+    return with_bodies(landing_winners(responses, require_ok), responses)
 
 
 def fetch_audit(responses: DataFrame) -> DataFrame:
@@ -114,13 +131,17 @@ def fetch_audit(responses: DataFrame) -> DataFrame:
 
 
 def unfetched_links(pages: DataFrame, responses: DataFrame, host: str = DEFAULT_HOST, skip_tables: int = 1) -> DataFrame:
-    """Absolute links never fetched with status 200, with the number of fetch attempts of their URL."""
+    """Absolute links never fetched with status 200, with the number of fetch attempts of their URL.
+
+    Attempts and successes per URL come from one aggregate, joined once to the links.
+    """
     links = prefix_urls(extract_table_links(pages, skip_tables), host)
-    ok = responses.where(F.col("status") == 200).select("url").distinct()
-    attempts = responses.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
+    per_url = responses.groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == 200).alias("successes")
+    )
     return (
-        links.join(ok, on="url", how="left_anti")
-        .join(attempts, on="url", how="left")
+        links.join(per_url, on="url", how="left")
+        .where(F.coalesce(F.col("successes"), F.lit(0)) == 0)
         .select("page_id", "table_idx", "link_idx", "url", F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts"))
     )
 
@@ -149,7 +170,7 @@ def route_by_extension(files: DataFrame) -> DataFrame:
 
 def landing_inventory(responses: DataFrame, raw_files: DataFrame, folder: str = "/landing/raw") -> DataFrame:
     """Names the landing job would write against names listed in the landing folder."""
-    landed = land_responses(responses).select("file_name", F.lit(True).alias("landed"))
+    landed = responses.select(file_name(F.col("url")).alias("file_name")).distinct().withColumn("landed", F.lit(True))
     listed = list_source_files(raw_files, folder).select("file_name", "size_bytes", F.lit(True).alias("listed"))
     out = landed.join(listed, on="file_name", how="full_outer")
     return out.select(

@@ -180,18 +180,20 @@ def market_from_workbooks(rows: DataFrame, layouts: DataFrame, stage_dir: str, o
 
 def land_annual(pages: DataFrame, responses: DataFrame, landing_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Find workbook links, make them absolute, and land the latest fetch per file name, whatever its status."""
-    winners = L.land_responses(L.annual_fetches(pages, responses, host))
-    n = land(winners, landing_dir)
+    fetches = L.annual_fetches(pages, responses, host)
+    winners = L.landing_winners(fetches)
+    n = land(L.with_bodies(winners, fetches), landing_dir)
     log.info("land_annual: landed %d files in %s", n, landing_dir)
     return winners.select("file_name", "url", "seq", "status")
 
 
 def land_rolling(pages: DataFrame, responses: DataFrame, rolling_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Land the latest successful fetch per file name of the first-table .xlsx links."""
-    winners = L.land_responses(L.rolling_fetches(pages, responses, host))
-    n = land(winners, rolling_dir)
+    fetches = L.rolling_fetches(pages, responses, host)
+    landed = L.land_responses(fetches)
+    n = land(landed, rolling_dir)
     log.info("land_rolling: landed %d files in %s", n, rolling_dir)
-    return winners.select("file_name", "url", "seq", F.length("content").cast("long").alias("content_bytes"))
+    return landed.select("file_name", "url", "seq", F.length("content").cast("long").alias("content_bytes"))
 
 
 def land_responses_job(responses: DataFrame, landing_dir: str, require_ok: bool = False) -> DataFrame:

@@ -56,3 +56,35 @@ def test_landing_choice(spark):
     ok_only = {r["file_name"]: r["seq"] for r in L.land_responses(resp, require_ok=True).collect()}
     assert any_status == {"a.xls": (4, 404), "b.xls?v=2": (3, 200)}
     assert ok_only == {"a.xls": 1, "b.xls?v=2": 3}
+
+
+def test_unfetched_and_landing_jobs(spark, tmp_path):
+    from deedflow.plans import jobs as J
+
+    pages = spark.createDataFrame([(7, PAGE)], "page_id bigint, html string")
+    host = "https://h.example"
+    resp = spark.createDataFrame(
+        [
+            (1, f"{host}/d/a.xls", 503, None),
+            (2, f"{host}/d/a.xls", 200, b"A"),
+            (3, f"{host}/d/nested.xls", 404, b"no"),
+            (4, f"{host}/r/roll_a.xlsx", 200, b"R1"),
+            (5, f"{host}/r/roll_a.xlsx", 500, b"err"),
+            (6, "https://other/d/open.xls", 200, b"O"),
+        ],
+        "seq bigint, url string, status int, content binary",
+    )
+    missing = {(r["table_idx"], r["link_idx"]): (r["url"], r["attempts"]) for r in L.unfetched_links(pages, resp, host).collect()}
+    assert missing == {
+        (1, 1): (f"{host}/d/nested.xls", 1),
+        (1, 2): (f"{host}/d/b.xlsx?v=2&k=1", 0),
+        (2, 0): (f"{host}/d/nested.xls", 1),
+        (3, 0): (f"{host}/d/open.xls", 0),
+        (4, 0): (f"{host}/d/sibling.xls", 0),
+    }
+    annual = {r["file_name"]: (r["seq"], r["status"]) for r in J.land_annual(pages, resp, str(tmp_path / "raw"), host).collect()}
+    assert annual == {"a.xls": (2, 200), "nested.xls": (3, 404)}
+    assert (tmp_path / "raw" / "a.xls").read_bytes() == b"A"
+    rolling = {r["file_name"]: (r["seq"], r["content_bytes"]) for r in J.land_rolling(pages, resp, str(tmp_path / "roll"), host).collect()}
+    assert rolling == {"roll_a.xlsx": (4, 2)}
+    assert (tmp_path / "roll" / "roll_a.xlsx").read_bytes() == b"R1"
