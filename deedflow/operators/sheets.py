@@ -128,8 +128,15 @@ def stage_rows(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     )
 
 
+def staged_stems(headers: DataFrame) -> DataFrame:
+    """``(stem, source_file)`` of every workbook that staging keeps, from the per-file header table."""
+    name = F.col("source_file")
+    ok = headers.where(F.col("header_idx").isNotNull() & decoder_for(name).isNotNull())
+    return ok.select(F.substring(name, F.lit(1), F.char_length(name) - F.char_length(suffix(name))).alias("stem"), "source_file")
+
+
 def stem_conflicts(staged: DataFrame) -> DataFrame:
-    """Stems shared by more than one staged file."""
+    """Stems shared by more than one staged file (``staged`` needs ``stem`` and ``source_file``)."""
     return (
         staged.select("stem", "source_file")
         .distinct()

@@ -122,23 +122,26 @@ def csv_round_trip(raw: DataFrame, folder: str, verify: bool = True) -> DataFram
 def full_from_workbooks(rows: DataFrame, stage_dir: str, out_dir: str, report_dir: str | None = None) -> DataFrame:
     """The script's job over decoded sheets: detect headers, stage, stack, clean with the full preset, write.
 
-    The decoder and header row of every workbook are written as a report table
-    (under ``report_dir``, by default beside the stage area). Files with no decoder
-    for their suffix or no header row are skipped and listed there; two workbooks
-    with the same stem fail the job. The staged rows are written once as Parquet
+    The decoder, header row and skip reason of every workbook are written as one
+    report table (under ``report_dir``, by default beside the stage area). Files with
+    no decoder for their suffix or no header row are skipped; two workbooks with the
+    same stem fail the job. The staged rows are written once as Parquet
     partitioned by stem and the cleaning reads them back.
     """
     spark = rows.sparkSession
-    headers = S.locate_header_row(rows)
+    from deedflow.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # One row per workbook, reused by the report, the skip list and the staging join.
+    headers = S.locate_header_row(rows).checkpoint(eager=True)
     reports = report_dir or f"{stage_dir.rstrip('/')}_reports"
+    decoder = S.decoder_for(F.col("source_file"))
+    reason = F.when(decoder.isNull(), F.lit("no decoder")).when(F.col("header_idx").isNull(), F.lit("no header"))
     write_report(
-        headers.select("source_file", S.decoder_for(F.col("source_file")).alias("decoder"), "header_idx"),
-        reports,
-        "workbook_headers",
+        headers.select("source_file", decoder.alias("decoder"), "header_idx", reason.alias("skipped")), reports, "workbooks"
     )
-    write_report(S.skipped_workbooks(rows, headers), reports, "skipped_workbooks")
     staged = S.stage_rows(rows, headers)
-    stage_workbooks(staged, stage_dir)
+    stage_workbooks(staged, stage_dir, S.staged_stems(headers))
     data = spark.read.schema(staged.schema).parquet(stage_dir).where(F.col("kind") == "data")
     bound = S.bind_columns(data, SHEET_LINEAGE)
     cleaned = clean_full(bound, SHEET_LINEAGE)
@@ -146,9 +149,13 @@ def full_from_workbooks(rows: DataFrame, stage_dir: str, out_dir: str, report_di
     return cleaned
 
 
-def stage_workbooks(staged: DataFrame, stage_dir: str) -> None:
-    """Write staged rows under one folder per stem, replacing the stage area; equal stems fail."""
-    clash = S.stem_conflicts(staged).limit(5).collect()
+def stage_workbooks(staged: DataFrame, stage_dir: str, stems: DataFrame | None = None) -> None:
+    """Write staged rows under one folder per stem, replacing the stage area; equal stems fail.
+
+    ``stems`` (one row per staged file, see ``staged_stems``) lets the check run on
+    the small per-file table instead of the staged rows.
+    """
+    clash = S.stem_conflicts(staged if stems is None else stems).limit(5).collect()
     if clash:
         raise ValueError(f"workbooks share a stem and would overwrite each other: {[r['stem'] for r in clash]}")
     staged.hint("rebalance", "stem").write.mode("overwrite").partitionBy("stem").parquet(stage_dir)
