@@ -155,7 +155,9 @@ def grouped_median(
     def hit(k: str) -> Column:
         return (F.col("__from") < F.col(k)) & (F.col("__upto") >= F.col(k))
 
-    median = (F.sum(F.when(hit("__k1"), F.col("__v"))) + F.sum(F.when(hit("__k2"), F.col("__v")))) / F.lit(2.0)
+    lower = F.max(F.when(hit("__k1"), F.col("__v")))
+    upper = F.max(F.when(hit("__k2"), F.col("__v")))
+    median = (lower + upper) / F.lit(2.0)
     aggs = [median.alias(alias)]
     if with_totals:
         aggs += [F.max("__n").alias(count_alias), F.max("__tot").alias(sum_alias)]
