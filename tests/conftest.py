@@ -60,11 +60,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, Decimal):
-        return float(f"{float(v):.10g}")
+        return float(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, (list, tuple)):
