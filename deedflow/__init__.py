@@ -6,3 +6,11 @@ reports), ``sources`` (tables, CSV, workbooks, HTML links, landing files),
 (incremental versions of the jobs). ``deedflow.entrypoints`` runs each job over a
 folder of input tables.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Spark pickles this package's functions with their code, so that executors run them
+# without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
