@@ -121,23 +121,36 @@ class Spans:
         return np.searchsorted(self.row, np.arange(rows + 1))
 
 
-def words(piece: Piece) -> Spans:
-    """The runs of non-blank bytes; a run never crosses rows."""
-    solid = ~BLANK[piece.data]
-    if not solid.any():
+def runs(inside: np.ndarray, piece: Piece) -> Spans:
+    """The runs of bytes that ``inside`` marks; a run never crosses rows."""
+    if not inside.any():
         none = np.zeros(0, np.int64)
         return Spans(none, none, none)
     edge = piece.offsets[:-1][np.diff(piece.offsets) > 0]
-    begins = solid.copy()
-    begins[1:] &= ~solid[:-1]
-    begins[edge] = solid[edge]
-    ends = solid.copy()
-    ends[:-1] &= ~solid[1:]
-    ends[edge[1:] - 1] = solid[edge[1:] - 1]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[edge] = inside[edge]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:]
+    ends[edge[1:] - 1] = inside[edge[1:] - 1]
     start = np.flatnonzero(begins)
     return Spans(start, np.flatnonzero(ends) + 1, np.searchsorted(piece.offsets, start, "right") - 1)
 
 
+def words(piece: Piece) -> Spans:
+    """The runs of non-blank bytes."""
+    return runs(~BLANK[piece.data], piece)
+
+
+def lower_latin(text: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z and the capital letters of Latin-1 lower-cased."""
+    out = ASCII_LOWER[text]
+    after = np.flatnonzero(text[:-1] == 0xC3) + 1
+    capital = after[(text[after] <= 0x9E) & (text[after] != 0x97)]
+    out[capital] += 0x20
+    return out
+
+
 def lines(piece: Piece) -> Spans:
     """The newline-separated lines of every row; an empty row has one empty line."""
     breaks = np.flatnonzero(piece.data == 0x0A)
