@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from deedflow.llm.buffers import BYTE_CODES, MASK, Piece, anchors, pieces, prefix_sums, span_hash, words
 from deedflow.llm.documents import keyed, read_documents, text_bytes, unpacked, utf8_sha256, with_row
 from deedflow.llm.filters import log2_bits_for, seen_again, suspected
+from deedflow.llm.ranges import FOUND, found_ranges, ranges_per_text, read_ranges
 
 WINDOW = 50
 #: Windows that a task holds before it sends them on; about 100 MB.
 HELD_WINDOWS = 2_000_000
 SENT = "bucket int, settled boolean, hashes binary, doc_ids binary, text_keys binary, starts binary"
-REMOVED = "doc_id long, text_key long, starts binary"
 
 
 def word_sums(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,46 +171,24 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             done.append([hashes[late], doc_ids[late], text_keys[late], starts[late]])
         if done:
             _, doc_ids, text_keys, starts = (np.concatenate(x) for x in zip(*done, strict=True))
-            yield from by_document(doc_ids, text_keys, starts)
+            yield from found_ranges(doc_ids, text_keys, starts, starts + window, buckets)
 
-    removed = known.mapInArrow(locate, SENT).repartition(buckets, "bucket").mapInArrow(judge, REMOVED)
-    return cut_passages(rows, removed, window)
+    found = known.mapInArrow(locate, SENT).repartition(buckets, "bucket").mapInArrow(judge, FOUND)
+    return cut_passages(rows, ranges_per_text(found, buckets))
 
 
-def by_document(doc_ids: np.ndarray, text_keys: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document text with the starts found in it."""
-    if not len(doc_ids):
-        return
-    order = np.lexsort((starts, text_keys, doc_ids))
-    d, k, s = doc_ids[order], text_keys[order], starts[order]
-    first = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (k[1:] != k[:-1])))
-    blobs = [s[a:b].tobytes() for a, b in zip(first, [*first[1:], len(d)], strict=True)]
-    for i in range(0, len(first), 10_000):
-        at = first[i : i + 10_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(d[at]), pa.array(k[at]), pa.array(blobs[i : i + 10_000], pa.binary())], ["doc_id", "text_key", "starts"]
-        )
-
-
-def cut_passages(rows: DataFrame, removed: DataFrame, window: int) -> DataFrame:
-    """Take the words covered by removed windows out of the texts."""
+def cut_passages(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Take ranges of words out of the texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, gone = [], [], []
-            for text, blobs in zip(batch.column("text"), batch.column("starts"), strict=True):
+            for text, found in zip(batch.column("text"), batch.column("ranges"), strict=True):
                 parts = (text.as_py() or "").encode().split()  # splits at exactly the blanks above
                 total.append(len(parts))
-                if (blobs := blobs.as_py()) is None:
-                    gone.append(0)
-                else:
-                    change = np.zeros(len(parts) + 1, np.int32)
-                    starts = np.unique(np.frombuffer(b"".join(blobs), np.int32))
-                    change[starts] += 1
-                    change[starts + window] -= 1
-                    stays = np.flatnonzero(np.cumsum(change[:-1]) == 0)
-                    gone.append(len(parts) - len(stays))
-                    parts = [parts[i] for i in stays.tolist()]
+                for start, end in reversed(read_ranges(found.as_py())):
+                    del parts[start:end]
+                gone.append(total[-1] - len(parts))
                 kept.append(b" ".join(parts))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -220,8 +198,7 @@ def cut_passages(rows: DataFrame, removed: DataFrame, window: int) -> DataFrame:
                 ["doc_id", "row", "kept", "n_words", "n_removed"],
             )
 
-    per_text = removed.groupBy("doc_id", "text_key").agg(F.collect_list("starts").alias("starts"))
-    joined = rows.join(per_text, ["doc_id", "text_key"], "left").select("doc_id", "row", "text", "starts")
+    joined = rows.join(ranges, ["doc_id", "text_key"], "left").select("doc_id", "row", "text", "ranges")
     return joined.mapInArrow(cut, with_row(rows, "kept string, n_words long, n_removed long"))
 
 

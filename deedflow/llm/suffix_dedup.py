@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from deedflow.llm.buffers import BASE, BYTE_CODES, MASK, Piece, anchors, mix, pieces, prefix_sums, span_hash
 from deedflow.llm.documents import keyed, read_documents, text_bytes, with_row
 from deedflow.llm.filters import log2_bits_for, seen_again, suspected
+from deedflow.llm.ranges import FOUND, found_ranges, ranges_per_text, read_ranges
 
 LENGTH = 100
 #: Length of the representative strings; a repeated string has LENGTH - SHORT + 1 of them to choose from.
@@ -259,19 +260,18 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
             suffix, start, end = repeated_ranges(doc_ids[at], places[at], before[at], after[at], lefts[at], prefixes)
             done.append((doc_ids[at][suffix], text_keys[at][suffix], start, end))
         if done:
-            yield from ranges_by_document(*(np.concatenate(x) for x in zip(*done, strict=True)))
+            yield from found_ranges(*(np.concatenate(x) for x in zip(*done, strict=True)), buckets)
 
-    removed = known.mapInArrow(sort, SENT).repartition(buckets, "bucket").mapInArrow(merge, "doc_id long, text_key long, ranges binary")
+    found = known.mapInArrow(sort, SENT).repartition(buckets, "bucket").mapInArrow(merge, FOUND)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, gone, spans = [], [], [], []
-            for text, blobs in zip(batch.column("text"), batch.column("ranges"), strict=True):
+            for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
                 data = text.as_buffer() if text.is_valid else pa.py_buffer(b"")
                 total.append(data.size)
                 parts, n, at = [], 0, 0
-                ranges = np.frombuffer(b"".join(blobs.as_py() or ()), np.int64).reshape(-1, 2)
-                for start, end in united(ranges):
+                for start, end in read_ranges(ranges.as_py()):
                     parts.append(data[at:start])
                     n, at = n + end - start, end
                 spans.append(len(parts))
@@ -282,34 +282,10 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
                 ["doc_id", "row", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    per_text = removed.groupBy("doc_id", "text_key").agg(F.collect_list("ranges").alias("ranges"))
-    joined = rows.join(per_text, ["doc_id", "text_key"], "left").select("doc_id", "row", "text", "ranges")
+    joined = rows.join(ranges_per_text(found, buckets), ["doc_id", "text_key"], "left").select("doc_id", "row", "text", "ranges")
     return joined.mapInArrow(cut, with_row(rows, "kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
-def united(ranges: np.ndarray) -> list[tuple[int, int]]:
-    """The union of byte ranges as separate ranges in order; those that touch become one."""
-    if not len(ranges):
-        return []
-    ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
-    upto = np.maximum.accumulate(ranges[:, 1])
-    new = np.flatnonzero(np.append(True, ranges[1:, 0] > upto[:-1]))
-    return list(zip(ranges[new, 0].tolist(), upto[np.append(new[1:], len(ranges)) - 1].tolist(), strict=True))
-
-
-def ranges_by_document(doc_ids: np.ndarray, text_keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document text with the ranges found in it, each range as two numbers."""
-    order = np.lexsort((start, text_keys, doc_ids))
-    d, k, ranges = doc_ids[order], text_keys[order], np.column_stack([start, end]).astype(np.int64)[order]
-    if not len(d):
-        return
-    first = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (k[1:] != k[:-1])))
-    blobs = [ranges[a:b].tobytes() for a, b in zip(first, [*first[1:], len(d)], strict=True)]
-    for i in range(0, len(first), 10_000):
-        at = first[i : i + 10_000]
-        yield pa.RecordBatch.from_arrays([pa.array(d[at]), pa.array(k[at]), pa.array(blobs[i : i + 10_000], pa.binary())], ["doc_id", "text_key", "ranges"])
-
-
 def repeated_byte_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes, bytes and runs removed, and a digest of the bytes left, for every document."""
     return drop_repeated_bytes(read_documents(spark, folder)).select(
