@@ -68,7 +68,14 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
         row = end
 
 
-_powers: dict[str, np.ndarray] = {}
+class Scratch(dict):
+    """Values that each process computes for itself; a pickled copy is empty."""
+
+    def __reduce__(self) -> tuple:
+        return Scratch, ()
+
+
+_powers = Scratch()
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
