@@ -24,7 +24,7 @@ from deedflow.rules import DEFAULT_HOST
 from deedflow.schema import NUMERIC_TYPES, SALE_FIELDS, SHEET_LINEAGE, STAGED_LINEAGE
 from deedflow.sources import tables as io
 from deedflow.streaming import jobs as ST
-from deedflow.workspace import fresh_folder
+from deedflow.workspace import fresh_folder, is_folder
 
 LINEAGE = list(STAGED_LINEAGE)
 
@@ -108,6 +108,31 @@ def repeat_sales(spark: SparkSession, folder: str) -> DataFrame:
     return T.repeat_sales(_market(spark, folder))
 
 
+def sales_by_tax_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Market figures per (sale year, borough, tax class at time of sale)."""
+    return T.sales_by_tax_class(_market(spark, folder))
+
+
+def zip_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Market figures per (sale year, postal code), for a map view."""
+    return T.zip_trends(_market(spark, folder))
+
+
+def building_age_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Median market price per (sale year, decade built)."""
+    return T.building_age_trends(_market(spark, folder))
+
+
+def units_price_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Median market price per residential unit per (sale year, borough)."""
+    return T.units_price_trends(_market(spark, folder))
+
+
+def late_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines sold before their file's report year, per file and borough."""
+    return R.late_lines_report(_raw(spark, folder))
+
+
 # ---- cleaning steps ----------------------------------------------------------
 
 
@@ -533,7 +558,9 @@ def refresh_year_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return ST.read_stream(spark, folder, glob=f"{name}.parquet")
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    # A table is a folder that part files arrive in, or a single file.
+    return ST.read_stream(spark, table) if is_folder(spark, table) else ST.read_stream(spark, folder, glob=f"{name}.parquet")
 
 
 def clean_full_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,25 +15,15 @@ def parse_sale_date(c: Column) -> Column:
     """Parse 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM:SS' or 'M/D/YYYY' into a timestamp without zone.
 
     Surrounding whitespace is ignored. Text that does not name a real calendar date
-    and time ('2019-02-30', '00/00/0000', 'TBD') gives null. The two shape checks
-    are anchored patterns; the parts then come from one split of the text.
+    and time ('2019-02-30', '00/00/0000', 'TBD') gives null. The first two forms are
+    matched once and cast directly; only other text is tried as the third.
     """
     t = strip_whitespace(c)
-    iso = t.rlike(ISO_PATTERN)
-    us = t.rlike(US_PATTERN)
-    parts = F.split(t, "[-/ :]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    year = F.when(iso, part(0)).otherwise(part(2))
-    month = F.when(iso, part(1)).otherwise(part(0))
-    day = F.when(iso, part(2)).otherwise(part(1))
-    hour = F.when(iso, F.coalesce(part(3), F.lit(0))).otherwise(F.lit(0))
-    minute = F.when(iso, F.coalesce(part(4), F.lit(0))).otherwise(F.lit(0))
-    second = F.when(iso, F.coalesce(part(5), F.lit(0))).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
-    return F.when((iso & (second < 60)) | us, ts)
+    parts = F.split(t, "/")
+    year, month, day = (F.get(parts, i).try_cast("int") for i in (2, 0, 1))
+    zero = F.lit(0)
+    us = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero.cast("decimal(16,6)"))
+    return F.when(t.rlike(ISO_PATTERN), t.try_cast("timestamp_ntz")).when(t.rlike(US_PATTERN), us)
 
 
 def sale_year(ts: Column) -> Column:

@@ -18,27 +18,22 @@ def parse_numeral(c: Column) -> Column:
     return F.when(t.rlike(NUMERAL_PATTERN), t.try_cast("double"))
 
 
-# Open bounds of the doubles whose value truncated toward zero fits each integer type.
-INTEGER_RANGES: dict[str, tuple[float, float]] = {
-    "tinyint": (-129.0, 128.0),
-    "smallint": (-32769.0, 32768.0),
-    "int": (-2147483649.0, 2147483648.0),
-    "bigint": (-9223372036854777856.0, 9223372036854775808.0),
-}
-
-
 def to_number(c: Column, target: str) -> Column:
     """Convert numeral text to ``target``.
 
-    Integer targets take the value truncated toward zero and are null when out of
-    range (checked before the cast, so no row raises); ``double`` keeps the value.
+    Integer targets take the value truncated toward zero, exactly, and are null when it
+    is out of range; ``double`` keeps the value. Plain whole numbers, nearly all of the
+    data, take one direct conversion. Only what that refuses is matched as a numeral.
     """
-    d = parse_numeral(c)
     if target == "double":
-        return d
-    lo, hi = INTEGER_RANGES[target]
-    low = (d >= F.lit(-9.223372036854775808e18)) if target == "bigint" else (d > F.lit(lo))
-    return F.when(low & (d < F.lit(hi)), d.cast(target))
+        return parse_numeral(c)
+    t = strip_whitespace(c)
+    whole = F.substring_index(t, ".", 1)
+    exact = F.when(whole.isin("", "+", "-"), F.lit(0).cast(target)).otherwise(whole.try_cast(target))
+    scaled = t.try_cast("decimal(38,18)")
+    truncated = F.when(scaled < 0, F.ceil(scaled)).otherwise(F.floor(scaled)).try_cast(target)
+    other = F.when(t.rlike(NUMERAL_PATTERN), F.when(F.lower(t).contains("e"), truncated).otherwise(exact))
+    return F.coalesce(t.try_cast(target), F.when(t.isNotNull(), other))
 
 
 def null_infinity(c: Column) -> Column:

@@ -183,21 +183,14 @@ def file_quality_report(raw: DataFrame) -> DataFrame:
     """Per staged file: lines, blank, repeated, unpriced, undated and late lines.
 
     A repeat is a line whose 21 fields equal those of an earlier line anywhere.
-    Lines are first counted per (fields, file) with map-side combining, so a
-    combination repeated very often is never gathered in one task; the window that
-    finds each combination's first file sees one row per file holding it.
+    A file's repeats are its lines less the combinations of fields that appear first in
+    it, so two aggregates with map-side combining suffice.
     """
     fields = [_full(f).alias(f) for f in SALE_FIELDS]
     lines = raw.select("source_file", "line_no", *fields)
-    per_combo_file = lines.groupBy(*SALE_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*SALE_FIELDS)
-    first_file = F.min("source_file").over(w)
-    repeats = (
-        per_combo_file.withColumn(
-            "__rep", F.col("__n") - F.when(F.col("source_file") == first_file, F.lit(1)).otherwise(F.lit(0))
-        )
-        .groupBy("source_file")
-        .agg(F.sum("__rep").alias("repeats"))
+    firsts = (
+        lines.groupBy(*SALE_FIELDS).agg(F.min("source_file").alias("source_file"))
+        .groupBy("source_file").agg(F.count(F.lit(1)).alias("firsts"))
     )
     date = parse_sale_date(F.col("sale_date"))
     price = to_number(F.col("sale_price"), "double")
@@ -209,12 +202,27 @@ def file_quality_report(raw: DataFrame) -> DataFrame:
         F.count_if(date.isNull()).alias("no_date"),
         F.count_if(date.isNotNull() & (sale_year(date) != F.substring(F.col("source_file"), 1, 4))).alias("late"),
     )
-    return per_file.join(repeats, on="source_file", how="left").select(
-        "source_file", "lines", "blank", F.coalesce(F.col("repeats"), F.lit(0)).cast("long").alias("repeats"),
+    return per_file.join(firsts, on="source_file", how="left").select(
+        "source_file", "lines", "blank", (F.col("lines") - F.coalesce(F.col("firsts"), F.lit(0))).alias("repeats"),
         "no_price", "no_date", "late",
     )
 
 
+def late_lines_report(raw: DataFrame) -> DataFrame:
+    """Per (file, borough): lines sold before the file's report year, and their share of all lines of the file.
+
+    The report year is the first four characters of the file name; files where these are
+    not digits give no rows. Lines without a date are not late.
+    """
+    year = F.substring("source_file", 1, 4)
+    sold = sale_year(parse_sale_date(_full("sale_date")))
+    rows = raw.where(year.rlike("^[0-9]{4}$")).select("source_file", to_number(_full("borough"), "tinyint").alias("borough"), (sold < year).alias("is_late"))
+    counts = rows.groupBy("source_file", "borough").agg(F.count(F.lit(1)).alias("lines"), F.count_if("is_late").alias("late"))
+    # One row per file and borough is left for the file's total.
+    total = F.sum("lines").over(Window.partitionBy("source_file"))
+    return counts.withColumn("share", F.col("late") / total).where("late > 0").select("source_file", "borough", "late", "share")
+
+
 def rule_hits(raw: DataFrame) -> DataFrame:
     """How many non-blank lines each rule of the full preset changes; unused rules give 0."""
     kept = raw.where(_not_blank_full())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.dates import sale_year
 from deedflow.operators.medians import grouped_median, join_on_keys
-from deedflow.plans.presets import exported_years
+from deedflow.plans.presets import MARKET_COLUMNS, exported_years
 from deedflow.rules import MIN_PRICE
 
 # Rank accuracy of the approximate quantile sketches: rank error below n / 10000.
@@ -51,6 +51,32 @@ def trends_by_category(market: DataFrame) -> DataFrame:
     return price_trends(market, ["year", "borough", "building_class_category"])
 
 
+def sales_by_tax_class(market: DataFrame) -> DataFrame:
+    """Per (year, borough, tax class at time of sale): sales, total_price and median_price."""
+    return price_trends(market, ["year", "borough", "tax_class_at_time_of_sale"])
+
+
+def zip_trends(market: DataFrame) -> DataFrame:
+    """Per (year, zip_code): sales, total_price and median_price."""
+    return price_trends(market, ["year", "zip_code"])
+
+
+def building_age_trends(market: DataFrame) -> DataFrame:
+    """Median price per (year, decade built), over rows with a known year built."""
+    rows = exported_years(market).where(F.col("year_built") > 0)
+    rows = rows.withColumn("decade_built", (F.floor(F.col("year_built") / 10) * 10).cast("int"))
+    out = grouped_median(rows, ["year", "decade_built"], "sale_price", alias="median_price", with_totals=True, count_alias="sales")
+    return out.select("year", "decade_built", "sales", "median_price")
+
+
+def units_price_trends(market: DataFrame) -> DataFrame:
+    """Median price per residential unit per (year, borough), over rows with at least one; each sale counts once."""
+    rows = exported_years(market).where(F.col("residential_units") >= 1)
+    rows = rows.withColumn("__unit", F.col("sale_price") / F.col("residential_units"))
+    out = grouped_median(rows, ["year", "borough"], "__unit", alias="median_unit_price", with_totals=True, count_alias="sales")
+    return out.select("year", "borough", "sales", "median_unit_price")
+
+
 def top_neighborhoods(market: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` neighborhoods with the most sales per (year, borough), ties by name.
 
@@ -183,11 +209,13 @@ def repeat_sales(market: DataFrame) -> DataFrame:
 
     First and last come from ``min_by``/``max_by`` on (sale_date, source_file,
     line_no), aggregates that combine map-side, so a lot with very many sales
-    (a large condominium) never gathers its rows in one task.
+    (a large condominium) never gathers its rows in one task. Lines that repeat another
+    in every cleaned field are one sale.
     """
     rows = exported_years(market).where(
         F.col("borough").isNotNull() & F.col("block").isNotNull() & F.col("lot").isNotNull()
     )
+    rows = rows.groupBy(*MARKET_COLUMNS).agg(F.min(F.struct("source_file", "line_no")).alias("line")).select(*MARKET_COLUMNS, "line.*")
     order = F.struct("sale_date", "source_file", "line_no")
     agg = rows.groupBy("borough", "block", "lot").agg(
         F.count(F.lit(1)).alias("sales"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from deedflow.plans.presets import MARKET_COLUMNS
 from deedflow.plans.preset_sql import CLEAN_FULL_SQL, EXPORTED_MARKET_SQL
 
 SALES_TRENDS_SQL = (
@@ -65,6 +66,8 @@ REPEAT_SALES_SQL = (
     "CASE WHEN arg_min(sale_price, (sale_date, source_file COLLATE C, line_no)) <> 0 THEN "
     "(arg_max(sale_price, (sale_date, source_file COLLATE C, line_no)) - arg_min(sale_price, (sale_date, source_file COLLATE C, line_no))) "
     "/ arg_min(sale_price, (sale_date, source_file COLLATE C, line_no)) END AS change "
+    "FROM (SELECT " + ", ".join(MARKET_COLUMNS) + ", arg_min(source_file, (source_file COLLATE C, line_no)) AS source_file, "
+    "arg_min(line_no, (source_file COLLATE C, line_no)) AS line_no "
     f"FROM ({EXPORTED_MARKET_SQL}) m WHERE borough IS NOT NULL AND block IS NOT NULL AND lot IS NOT NULL "
-    "GROUP BY borough, block, lot HAVING count(*) >= 2"
+    "GROUP BY ALL) sales GROUP BY borough, block, lot HAVING count(*) >= 2"
 )

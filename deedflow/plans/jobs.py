@@ -232,8 +232,9 @@ def refresh_year_partitions(
     The annual workbooks (names not starting with ``prefix``) are exported first
     when ``export_dir`` holds no export yet. The rolling rows are cleaned with the
     market preset; for every sale year they touch, that year's folder is rewritten
-    as its previous rows minus earlier copies of the same rolling files, plus the
-    new rows. Other years are left untouched (dynamic partition overwrite). The
+    as its previous rows, minus the sale months of a rolling file that its new copy
+    covers, plus the new rows. A rolling file covers twelve months, so months that have
+    left its window stay as they were. Other years are left untouched (dynamic partition overwrite). The
     refreshed rows are checkpointed before the overwrite, since a path cannot be
     read and replaced by the same job.
     """
@@ -252,11 +253,14 @@ def refresh_year_partitions(
     )
     fresh_text = fresh.select(*[F.col(c).cast("string").alias(c) for c in columns])
     touched = fresh_text.select("year").distinct()
-    files = fresh_text.select("source_file").distinct()
+    month = F.substring("sale_date", 1, 7)
+    covered = fresh_text.select("source_file", month.alias("month")).distinct()
     kept = (
         current.select(*[F.col(c).cast("string").alias(c) for c in columns])
         .join(touched, on="year", how="left_semi")
-        .join(files, on="source_file", how="left_anti")
+        .withColumn("month", month)
+        .join(covered, on=["source_file", "month"], how="left_anti")
+        .drop("month")
     )
     refreshed = kept.unionByName(fresh_text).checkpoint(eager=True)
     (

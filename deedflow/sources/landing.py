@@ -8,14 +8,17 @@ the old file or the complete new one, never a partial file.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from deedflow.workspace import local_path
+from deedflow.workspace import local_path, qualified
+
+log = logging.getLogger("deedflow")
 
 WRITTEN_SCHEMA = "file_name string, bytes_written bigint"
 
@@ -44,17 +47,30 @@ def _writer(folder: str):
     return write
 
 
+def usable_name() -> Column:
+    """Whether a row's file name names a file directly inside a folder."""
+    name = F.col("file_name")
+    return F.coalesce(~name.contains("/") & ~name.isin("", ".", ".."), F.lit(False))
+
+
 def write_bodies(landed: DataFrame, folder: str) -> DataFrame:
     """Lazily write each row's ``content`` to ``folder/file_name``; returns what was written.
 
     File names must be unique in ``landed`` (``land_responses`` guarantees it). A
-    name with a '/' would leave the folder, so such rows are rejected.
+    name with a '/' would leave the folder and an empty one names no file; ``land``
+    reports such rows. A folder without a scheme lies in the default file system.
     """
-    target = local_path(folder)
-    safe = landed.where(~F.col("file_name").contains("/") & (F.col("file_name") != "") & ~F.col("file_name").isin(".", ".."))
-    return safe.select("file_name", "content").mapInArrow(_writer(target), WRITTEN_SCHEMA)
+    target = local_path(qualified(landed.sparkSession, folder))
+    return landed.where(usable_name()).select("file_name", "content").mapInArrow(_writer(target), WRITTEN_SCHEMA)
 
 
 def land(landed: DataFrame, folder: str) -> int:
-    """Write every body to ``folder`` and return the number of files written (runs a job)."""
-    return write_bodies(landed, folder).count()
+    """Write every body to ``folder`` and return the number of files written (runs a job).
+
+    Bodies without a usable file name are not written; their number is logged as a warning.
+    """
+    seen = Observation("landed")
+    written = write_bodies(landed.observe(seen, F.count_if(~usable_name()).alias("nameless")), folder).count()
+    if seen.get["nameless"]:
+        log.warning("%d bodies have no usable file name and were not written to %s", seen.get["nameless"], folder)
+    return written

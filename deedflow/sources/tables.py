@@ -7,32 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("listing_pages", "fetch_responses", "raw_files", "sheet_layouts", "sheet_rows", "sale_records")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; filters and projections push down to the scan.
-
-    A small table stored as one or a few row groups scans as fewer splits than the
-    cluster has cores, and every row-local step after it would then run on those
-    few cores. With ``spread`` such a scan is redistributed round-robin over the
-    default parallelism. Large inputs already scan as many splits and are left as
-    they are, so no shuffle is added where the data is big.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_small_scan(df) if spread else df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than the default parallelism.
-
-    The optimizer would otherwise move later filters below the redistribution, back
-    onto the few scan tasks. The always-true filter on the partition id is not
-    deterministic, so it stays above the exchange and keeps later filters there too.
-    """
-    from pyspark.sql import functions as F
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.queryExecution().executedPlan().execute().getNumPartitions() < cores:
-        return df.repartition(cores).where(F.spark_partition_id() >= 0)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``; filters and projections push down to the scan."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def sale_records(spark: SparkSession, folder: str) -> DataFrame:

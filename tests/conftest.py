@@ -1,25 +1,12 @@
-"""Shared fixtures: one local Spark session, the test table folders and a DuckDB comparison."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("listing_pages", "fetch_responses", "raw_files", "sheet_layouts", "sheet_rows", "sale_records")
-
-
-def data_dir() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -41,56 +28,3 @@ def spark():
         s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()
-
-
-def folder(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
-
-def duck(folder_path: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder_path}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
-
-
-def rows_of_duck(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql: str, columns: list[str] | None = None) -> None:
-    cols = columns or df.columns
-    got = rows_of_spark(df.select(*cols))
-    want = rows_of_duck(con, f"SELECT {', '.join(cols)} FROM ({sql}) o")
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"{sum(got.values())} rows vs {sum(want.values())} expected\nunexpected: {extra}\nmissing: {missing}"
-        )

@@ -7,7 +7,7 @@ import pytest
 import deedflow.entrypoints as jobs
 from deedflow.oracles import oracle_queries
 
-from conftest import assert_same_rows, duck, folder
+from sale_tables import assert_same_rows, duck, folder
 
 NAMES = sorted(oracle_queries())
 

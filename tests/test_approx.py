@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import deedflow.entrypoints as jobs
 from deedflow.plans.presets import clean_market, exported_years
 
-from conftest import folder
+from sale_tables import folder
 
 
 def test_approx_cardinality_within_five_percent(spark):

@@ -15,7 +15,7 @@ from deedflow.plans.presets import clean_market
 from deedflow.schema import SALE_FIELDS
 from deedflow.sources.landing import land
 
-from conftest import folder, rows_of_spark
+from sale_tables import folder, rows_of_spark
 from test_rules import sale_rows
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from deedflow.operators.trends import sales_trends
 from deedflow.plans.presets import clean_full, clean_market
 
-from conftest import folder
+from sale_tables import folder
 
 
 def plan_of(df) -> str:

@@ -204,3 +204,20 @@ def test_cleaning_ignores_partitioning(spark, parts):
     base = sorted(map(tuple, clean_market(df).collect()), key=repr)
     again = sorted(map(tuple, clean_market(df.repartition(parts)).collect()), key=repr)
     assert base == again
+
+
+def test_numerals_convert_exactly(spark):
+    from deedflow.functions.numbers import to_number
+
+    cases = {
+        "9007199254740993": ("bigint", 9007199254740993), "9223372036854775807": ("bigint", 9223372036854775807),
+        "9223372036854775808": ("bigint", None), "127.99999999999999999": ("tinyint", 127), "-.5": ("smallint", 0),
+        "1.5e3": ("smallint", 1500), "-1.29E2": ("tinyint", None), " 2017.0\t": ("smallint", 2017), "1,250": ("bigint", None),
+        "1e40": ("bigint", None), "12d": ("smallint", None), ".": ("smallint", None), "+7": ("tinyint", 7),
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    for kind in {k for k, _ in cases.values()}:
+        got = {r["t"]: r["n"] for r in df.select("t", to_number(df["t"], kind).alias("n")).collect()}
+        for text, (wanted, value) in cases.items():
+            if wanted == kind:
+                assert got[text] == value, text

@@ -13,7 +13,7 @@ from deedflow.operators.trends import sales_trends
 from deedflow.plans.presets import clean_full
 from deedflow.streaming import jobs as ST
 
-from conftest import folder, rows_of_spark
+from sale_tables import folder, rows_of_spark
 
 
 def split_table(name: str, parts: int, key: str, reverse: bool = False) -> list:
