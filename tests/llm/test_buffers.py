@@ -22,3 +22,9 @@ def test_functions_travel_without_their_scratch_values():
     powers(1000)
     assert len(cloudpickle.dumps(representatives)) < 50_000
     assert powers(3)[0][0] == np.uint64(1)
+
+
+def test_empty_first_piece():
+    fresh = cloudpickle.loads(cloudpickle.dumps(representatives))
+    assert all(len(x) == 0 for p in pieces(pa.array(["", None])) for x in fresh(p))
+    assert len(cloudpickle.loads(cloudpickle.dumps(powers))(0)[0]) == 0
