@@ -2,9 +2,10 @@
 
 Each function takes ``(spark, folder)`` where ``folder`` holds the job's Parquet
 tables (``sale_records``, ``sheet_rows``, ``sheet_layouts``, ``listing_pages``,
-``fetch_responses``, ``raw_files``) and returns a DataFrame. Functions whose job
+``fetch_responses``, ``raw_files``, ``workbook_files``) and returns a DataFrame. Functions whose job
 writes files (landing, staging, exports, streams) write under a fresh folder of
-the session's shared ``spark.checkpoint.dir``.
+the session's shared ``spark.checkpoint.dir``. Those that take an ``output`` folder replace
+the table there, so that repeated runs leave one output.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from deedflow.operators import trends as T
 from deedflow.plans import jobs as J
 from deedflow.plans.presets import clean_full as _clean_full
 from deedflow.plans.presets import clean_market as _clean_market
-from deedflow.rules import DEFAULT_HOST
+from deedflow.rules import DEFAULT_HOST, LAST_EXPORT_YEAR
 from deedflow.schema import NUMERIC_TYPES, SALE_FIELDS, SHEET_LINEAGE, STAGED_LINEAGE
 from deedflow.sources import tables as io
+from deedflow.sources.workbooks import decode_workbooks
 from deedflow.streaming import jobs as ST
 from deedflow.workspace import fresh_folder, is_folder
 
@@ -235,9 +237,14 @@ def drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return C.drop_duplicates(_tokens(spark, folder))
 
 
-def clean_full(spark: SparkSession, folder: str) -> DataFrame:
+def clean_full(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The full preset, written as headed CSV with its shape and category counts reported."""
-    return J.clean_full_job(_raw(spark, folder), fresh_folder(spark, "clean_full"))
+    return J.clean_full_job(_raw(spark, folder), output or fresh_folder(spark, "clean_full"))
+
+
+def strict_clean_full(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The full preset, written only if every present value converts; the columns that stopped it."""
+    return J.strict_clean_full(_raw(spark, folder), output or fresh_folder(spark, "strict_clean_full"))
 
 
 def clean_market(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,9 +252,9 @@ def clean_market(spark: SparkSession, folder: str) -> DataFrame:
     return J.clean_market_job(_raw(spark, folder))
 
 
-def export_market_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def export_market_by_year(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write market rows as one output per sale year 2003-2022; rows written per year."""
-    return J.export_by_year(_market(spark, folder), fresh_folder(spark, "export_market_by_year"))
+    return J.export_by_year(_market(spark, folder), output or fresh_folder(spark, "export_market_by_year"))
 
 
 # ---- single rules over the sale lines -----------------------------------------
@@ -329,6 +336,16 @@ def write_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_positional(spark, target, [*LINEAGE, *FULL_COLUMNS])
 
 
+def price_against_comparables(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Every market sale against the median of similar sales in the months before."""
+    return T.price_against_comparables(_market(spark, folder), months)
+
+
+def where_to_buy(spark: SparkSession, folder: str, year: int = LAST_EXPORT_YEAR, back: int = 5) -> DataFrame:
+    """Neighborhoods by the price of family homes, with the yearly growth."""
+    return T.where_to_buy(_market(spark, folder), year, back)
+
+
 # ---- reports -----------------------------------------------------------------
 
 
@@ -469,6 +486,26 @@ def etl_entry(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---- workbook files ----------------------------------------------------------
+
+
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every workbook's first sheet; a file that can't be read whole gives one row, not decoded.
+
+    Files that no decoder reads are written as a report table.
+    """
+    files = io.workbook_files(spark, folder)
+    skipped = files.select("source_file").where(S.decoder_for(F.col("source_file")).isNull())
+    J.write_report(skipped, fresh_folder(spark, "reports"), "skipped_files")
+    return decode_workbooks(files).select("source_file", "row_idx", "cells", F.col("error").isNull().alias("decoded"))
+
+
+def clean_workbook_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """From workbook files to the cleaned full-preset table, written as headed CSV."""
+    base = fresh_folder(spark, "clean_workbook_folder")
+    return J.clean_workbook_folder(io.workbook_files(spark, folder), base, output or f"{base}/prod")
+
+
 # ---- workbook sheets ---------------------------------------------------------
 
 
@@ -483,12 +520,9 @@ def strip_preamble(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_fixed_layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheet rows below each listed preamble and header; missing workbooks reported."""
-    import logging
-
+    """Sheet rows below each listed preamble and header; missing workbooks are written as a report table."""
     rows, layouts = io.sheet_rows(spark, folder), io.sheet_layouts(spark, folder)
-    missing = S.missing_layouts(rows, layouts).count()
-    logging.getLogger("deedflow").info("read_fixed_layouts: %d workbooks are missing from the layout list", missing)
+    J.write_report(S.missing_layouts(rows, layouts), fresh_folder(spark, "reports"), "missing_layouts")
     return S.read_fixed_layouts(rows, layouts)
 
 
@@ -517,11 +551,11 @@ def ragged_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return S.ragged_rows(io.sheet_rows(spark, folder))
 
 
-def stage_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def stage_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Header and data rows per stem, written to a stage area."""
     rows = io.sheet_rows(spark, folder)
     staged = S.stage_rows(rows)
-    target = fresh_folder(spark, "stage")
+    target = output or fresh_folder(spark, "stage")
     J.write_report(S.skipped_workbooks(rows), f"{target}_reports", "skipped_workbooks")
     J.stage_workbooks(staged, target)
     back = spark.read.schema(staged.schema).parquet(target)

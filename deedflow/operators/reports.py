@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.dates import parse_sale_date, sale_year
 from deedflow.functions.numbers import to_number
 from deedflow.functions.text import null_token_of, replace_whole, rstrip_whitespace
-from deedflow.operators.cleaning import canonical_category, price_value
+from deedflow.operators.cleaning import canonical_category, patch_row, price_value, row_of, tokens_row
 from deedflow.rules import (
     ADDRESS_PATCHES,
     CATEGORY_MERGES,
@@ -25,6 +25,7 @@ from deedflow.rules import (
     NULL_TOKENS,
 )
 from deedflow.schema import CLEAN_FIELDS, NUMERIC_TYPES, SALE_FIELDS
+from deedflow.workspace import ensure_checkpoint_dir
 
 
 def _full(c: str) -> Column:
@@ -125,14 +126,21 @@ def approx_cardinality_report(raw: DataFrame) -> DataFrame:
 def sorted_positions(values: DataFrame, column: str, position: str = "position") -> DataFrame:
     """Number the rows of ``values`` from 1 in ascending order of ``column``.
 
-    The sort is a distributed range sort; positions come from ``zipWithIndex``, which
-    counts each sorted partition once instead of moving all rows to one task.
+    The rows are range-sorted once and kept as a checkpoint. Each sorted partition then
+    needs only the number of rows before it, from a table with one row per partition.
     """
-    spark = values.sparkSession
-    ordered = values.orderBy(F.col(column).asc())
-    indexed = ordered.rdd.zipWithIndex().map(lambda r: (*r[0], r[1] + 1))
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in values.schema.fields)}, `{position}` int"
-    return spark.createDataFrame(indexed, schema)
+    ensure_checkpoint_dir(values.sparkSession)
+    # The generated id holds the partition in its upper bits and the place in it in the lower 33.
+    ordered = values.orderBy(F.col(column).asc()).withColumn("__id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__id", 33).alias("__part")
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")
+    )
+    place = F.col("__id") - F.shiftleft("__part", 33) + F.col("__before") + 1
+    return ordered.withColumn("__part", F.shiftright("__id", 33)).join(offsets, on="__part").select(
+        *values.columns, place.cast("int").alias(position)
+    )
 
 
 def distinct_values(market: DataFrame, column: str = "building_class_category") -> DataFrame:
@@ -179,6 +187,30 @@ def quarantine_cast_failures(raw: DataFrame, lineage: Sequence[str] = ("source_f
     return exploded.where(F.col("x.bad")).select(*lineage, "x.column_name", "x.raw_value")
 
 
+def conversion_failures(raw: DataFrame, lineage: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """Columns whose present values do not all convert in the full preset.
+
+    Per column: the number of lines that fail, and the first of them with its value. One
+    pass with a fixed-size aggregate.
+    """
+    row = patch_row(tokens_row(row_of(raw), "full"))
+    aggs, cells = [], []
+    for c in CHECKED_COLUMNS:
+        v = row[c]
+        conv = parse_sale_date(v) if c == "sale_date" else to_number(v, NUMERIC_TYPES[c])
+        line = F.struct(F.col(lineage[0]).alias("file"), F.col(lineage[1]).alias("line"), v.alias("value"))
+        bad = F.when(v.isNotNull() & conv.isNull(), line)
+        aggs += [F.count(bad).alias(f"{c}_n"), F.min(bad).alias(f"{c}_first")]
+        first = F.col(f"{c}_first")
+        cells.append(
+            F.struct(
+                F.lit(c).alias("column_name"), F.col(f"{c}_n").alias("failures"), first["file"].alias("first_file"),
+                first["line"].alias("first_line"), first["value"].alias("first_value"),
+            )
+        )
+    return raw.agg(*aggs).select(F.inline(F.array(*cells))).where(F.col("failures") > 0)
+
+
 def file_quality_report(raw: DataFrame) -> DataFrame:
     """Per staged file: lines, blank, repeated, unpriced, undated and late lines.
 

@@ -22,11 +22,7 @@ from deedflow.schema import SALE_FIELDS
 
 def decoder_for(name_col) -> F.Column:
     """'xls' or 'xlsx' when the name ends in that suffix exactly (case-sensitive), else null."""
-    sfx = suffix(name_col)
-    expr = None
-    for s, d in DECODERS.items():
-        expr = F.when(sfx == s, F.lit(d)) if expr is None else expr.when(sfx == s, F.lit(d))
-    return expr
+    return F.coalesce(*[F.when(name_col.endswith(s), F.lit(d)) for s, d in DECODERS.items()])
 
 
 def locate_header_row(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:

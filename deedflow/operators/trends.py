@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.dates import sale_year
 from deedflow.operators.medians import grouped_median, join_on_keys
+from deedflow.operators.reports import sorted_positions
 from deedflow.plans.presets import MARKET_COLUMNS, exported_years
-from deedflow.rules import MIN_PRICE
+from deedflow.rules import LAST_EXPORT_YEAR, MIN_PRICE
 
 # Rank accuracy of the approximate quantile sketches: rank error below n / 10000.
 APPROX_ACCURACY = 10000
@@ -204,6 +205,63 @@ def price_bands(market: DataFrame, bands: tuple[float, ...] = PRICE_BANDS) -> Da
     )
 
 
+def price_against_comparables(market: DataFrame, months: int = 12) -> DataFrame:
+    """Every exported market sale beside the median price of similar sales in the ``months`` before its month.
+
+    Similar sales share borough, neighborhood and building class category; a sale without
+    borough or neighborhood has none. All sales of a group and month share one figure.
+    So prices are counted per group and month first, and only those counts are
+    repeated for the later months that they bear on.
+    """
+    keys = ["borough", "neighborhood", "building_class_category", "month"]
+    month = F.year("sale_date") * 12 + F.month("sale_date")
+    sales = exported_years(market).select("source_file", "line_no", "sale_price", *keys[:3], month.alias("month"))
+    placed = sales.where(F.col("borough").isNotNull() & F.col("neighborhood").isNotNull())
+    prices = placed.groupBy(*keys, "sale_price").agg(F.count(F.lit(1)).alias("n"))
+    later = F.explode(F.sequence(F.col("month") + 1, F.col("month") + months)).alias("month")
+    earlier = prices.select(*keys[:3], later, "sale_price", "n").join(prices.select(*keys).distinct(), on=keys, how="left_semi")
+    figures = grouped_median(
+        earlier, keys, "sale_price", alias="median_price", with_totals=True, count_alias="comparables", weight="n"
+    )
+    return sales.join(figures, on=keys, how="left").select(
+        "source_file", "line_no", "sale_price",
+        F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
+        "median_price",
+        (F.col("sale_price") / F.col("median_price")).alias("ratio"),
+    )
+
+
+# Building class categories of houses for one to three families.
+HOME_CATEGORIES = ("01 ONE FAMILY HOMES", "02 TWO FAMILY HOMES", "03 THREE FAMILY HOMES")
+
+
+def where_to_buy(market: DataFrame, year: int = LAST_EXPORT_YEAR, back: int = 5) -> DataFrame:
+    """Neighborhoods where family homes sold in ``year``: median price, its yearly growth over ``back`` years, and rank.
+
+    The cheapest neighborhood has rank 1 and equal medians share a rank.
+    """
+    now, then = f"{year:04d}", f"{year - back:04d}"
+    homes = market.where(
+        F.col("building_class_category").isin(*HOME_CATEGORIES)
+        & F.col("borough").isNotNull() & F.col("neighborhood").isNotNull() & F.col("year").isin(now, then)
+    )
+    medians = grouped_median(
+        homes, ["borough", "neighborhood", "year"], "sale_price", alias="median", with_totals=True, count_alias="n"
+    )
+    is_now = F.col("year") == now
+    places = medians.groupBy("borough", "neighborhood").agg(
+        F.max(F.when(is_now, F.col("n"))).alias("sales"),
+        F.max(F.when(is_now, F.col("median"))).alias("median_price"),
+        F.max(F.when(~is_now, F.col("median"))).alias("earlier_median"),
+    ).where(F.col("sales").isNotNull())
+    ranked = sorted_positions(places, "median_price")
+    ranks = ranked.groupBy("median_price").agg(F.min("position").alias("price_rank"))
+    growth = F.pow(F.col("median_price") / F.col("earlier_median"), F.lit(1.0 / back)) - 1
+    return ranked.join(ranks, on="median_price").select(
+        "borough", "neighborhood", "sales", "median_price", "earlier_median", growth.alias("yearly_growth"), "price_rank"
+    )
+
+
 def repeat_sales(market: DataFrame) -> DataFrame:
     """Tax lots (borough, block, lot) with two or more dated market sales: first and last sale and the change.
 

@@ -57,6 +57,41 @@ PRICE_BANDS_SQL = (
     f"AS band_floor, count(*) AS sales, sum(sale_price) AS total_price FROM ({EXPORTED_MARKET_SQL}) m GROUP BY ALL"
 )
 
+PRICE_AGAINST_COMPARABLES_SQL = f"""
+WITH sales AS (
+    SELECT *, date_trunc('month', sale_date) AS month FROM ({EXPORTED_MARKET_SQL}) m
+), figures AS (
+    SELECT a.borough, a.neighborhood, a.building_class_category, a.month,
+           count(*) AS comparables, median(b.sale_price) AS median_price
+    FROM (SELECT DISTINCT borough, neighborhood, building_class_category, month FROM sales) a
+    JOIN sales b ON a.borough = b.borough AND a.neighborhood = b.neighborhood
+        AND a.building_class_category = b.building_class_category
+        AND b.month < a.month AND b.month >= a.month - INTERVAL 12 MONTH
+    GROUP BY ALL
+)
+SELECT s.source_file, s.line_no, s.sale_price, coalesce(f.comparables, 0) AS comparables, f.median_price,
+       s.sale_price / f.median_price AS ratio
+FROM sales s LEFT JOIN figures f ON s.borough = f.borough AND s.neighborhood = f.neighborhood
+    AND s.building_class_category = f.building_class_category AND s.month = f.month
+"""
+
+# Growth is rounded: the power function of two engines may differ in the last digit.
+WHERE_TO_BUY_SQL = f"""
+WITH homes AS (
+    SELECT * FROM ({EXPORTED_MARKET_SQL}) m
+    WHERE building_class_category IN ('01 ONE FAMILY HOMES', '02 TWO FAMILY HOMES', '03 THREE FAMILY HOMES')
+        AND borough IS NOT NULL AND neighborhood IS NOT NULL
+), places AS (
+    SELECT borough, neighborhood, count(*) FILTER (WHERE year = '2022') AS sales,
+           median(sale_price) FILTER (WHERE year = '2022') AS median_price,
+           median(sale_price) FILTER (WHERE year = '2017') AS earlier_median
+    FROM homes GROUP BY ALL
+)
+SELECT *, round(pow(median_price / earlier_median, 1.0 / 5) - 1, 9) AS yearly_growth,
+       CAST(rank() OVER (ORDER BY median_price) AS INTEGER) AS price_rank
+FROM places WHERE sales > 0
+"""
+
 REPEAT_SALES_SQL = (
     "SELECT borough, block, lot, count(*) AS sales, "
     "arg_min(sale_date, (sale_date, source_file COLLATE C, line_no)) AS first_date, "

@@ -28,6 +28,7 @@ def oracle_queries() -> dict[str, str]:
         "monthly_sales": T.MONTHLY_SALES_SQL,
         "price_bands": T.PRICE_BANDS_SQL,
         "repeat_sales": T.REPEAT_SALES_SQL,
+        "price_against_comparables": T.PRICE_AGAINST_COMPARABLES_SQL,
         "neighborhood_spellings": R.NEIGHBORHOOD_SPELLINGS_SQL,
         "null_tokens": P.NULL_TOKENS_FULL_SQL,
         "drop_blank_rows": P.DROP_BLANK_ROWS_SQL,

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from deedflow.operators import links as L
 from deedflow.operators import sheets as S
 from deedflow.operators.cleaning import null_tokens
-from deedflow.operators.reports import cardinality_report, table_shape
+from deedflow.operators.reports import cardinality_report, conversion_failures, table_shape
 from deedflow.plans.presets import FULL_COLUMNS, MARKET_COLUMNS, clean_full, clean_market, exported_years
 from deedflow.rules import DEFAULT_HOST, FIRST_EXPORT_YEAR, LAST_EXPORT_YEAR
 from deedflow.schema import SALE_FIELDS, SHEET_LINEAGE, STAGED_LINEAGE
 from deedflow.sources.csv_io import WRITE_OPTIONS, read_csv_positional, rows_differing, write_csv
 from deedflow.sources.landing import land
+from deedflow.sources.workbooks import decode_workbooks, sheet_rows_of
 
 log = logging.getLogger("deedflow")
 
@@ -61,6 +62,23 @@ def clean_full_job(raw: DataFrame, out_dir: str, lineage: Sequence[str] = STAGED
     return cleaned
 
 
+def strict_clean_full(raw: DataFrame, out_dir: str, lineage: Sequence[str] = STAGED_LINEAGE) -> DataFrame:
+    """Full preset that tolerates no failed conversion.
+
+    Returns one row per column with values that do not convert. Only when there is
+    none is the cleaned table written to ``out_dir``, replacing the one published there;
+    otherwise that table stays as it was.
+    """
+    # At most one row per converted column.
+    report = conversion_failures(raw, lineage)
+    failures = report.collect()
+    for r in failures:
+        log.warning("strict_clean_full: %d values of %s do not convert; nothing is published", r["failures"], r["column_name"])
+    if not failures:
+        write_cleaned(clean_full(raw, lineage), out_dir, "strict_clean_full")
+    return raw.sparkSession.createDataFrame(failures, report.schema)
+
+
 def clean_market_job(raw: DataFrame, lineage: Sequence[str] = STAGED_LINEAGE) -> DataFrame:
     """Market preset with its report: row counts after each step and distinct counts before and after."""
     shape = table_shape(raw).where(F.col("preset") == "market")
@@ -149,6 +167,27 @@ def full_from_workbooks(rows: DataFrame, stage_dir: str, out_dir: str, report_di
     return cleaned
 
 
+def clean_workbook_folder(files: DataFrame, work_dir: str, out_dir: str) -> DataFrame:
+    """From workbook bodies ``(source_file, content)`` to the cleaned full-preset table in ``out_dir``.
+
+    Every body is decoded once, into ``work_dir``. Files that are damaged, have no
+    decoder for their suffix or hold no header row are skipped and listed by name, with
+    the reason, in ``work_dir/reports/skipped_files``. See ``full_from_workbooks`` for the rest.
+    """
+    spark = files.sparkSession
+    decode_workbooks(files).write.mode("overwrite").parquet(f"{work_dir}/decoded")
+    decoded = spark.read.parquet(f"{work_dir}/decoded")
+    rows = sheet_rows_of(decoded)
+    errors = decoded.where(F.col("error").isNotNull()).select("source_file", "error")
+    headers = S.locate_header_row(rows).where(F.col("header_idx").isNotNull())
+    reason = F.when(S.decoder_for(F.col("source_file")).isNull(), F.lit("no decoder")).otherwise(
+        F.coalesce(F.col("error"), F.lit("no header"))
+    )
+    skipped = files.select("source_file").join(headers, on="source_file", how="left_anti").join(errors, on="source_file", how="left")
+    write_report(skipped.select("source_file", reason.alias("reason")), f"{work_dir}/reports", "skipped_files")
+    return full_from_workbooks(rows, f"{work_dir}/stage", out_dir, f"{work_dir}/reports")
+
+
 def stage_workbooks(staged: DataFrame, stage_dir: str, stems: DataFrame | None = None) -> None:
     """Write staged rows under one folder per stem, replacing the stage area; equal stems fail.
 
@@ -165,13 +204,12 @@ def stage_workbooks(staged: DataFrame, stage_dir: str, stems: DataFrame | None =
 def market_from_workbooks(rows: DataFrame, layouts: DataFrame, stage_dir: str, out_dir: str) -> DataFrame:
     """The notebook's job: fixed preambles by era, stack, market preset, export by sale year.
 
-    Workbooks missing from the layout list are reported. The stacked rows are
+    Workbooks missing from the layout list are written by name as a report table beside
+    the stage area. The stacked rows are
     staged once as Parquet; the cleaning and the yearly export read them back.
     """
     spark = rows.sparkSession
-    missing = S.missing_layouts(rows, layouts).count()
-    if missing:
-        log.info("market_from_workbooks: %d workbooks are missing from the layout list", missing)
+    write_report(S.missing_layouts(rows, layouts), f"{stage_dir.rstrip('/')}_reports", "missing_layouts")
     bound = S.bind_columns(S.read_fixed_layouts(rows, layouts), SHEET_LINEAGE)
     observed, obs = _count_observed(bound, "stacked")
     observed.write.mode("overwrite").parquet(stage_dir)

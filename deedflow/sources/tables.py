@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("listing_pages", "fetch_responses", "raw_files", "sheet_layouts", "sheet_rows", "sale_records")
+TABLES = ("listing_pages", "fetch_responses", "raw_files", "sheet_layouts", "sheet_rows", "sale_records", "workbook_files")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
 def raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Listing of the landing folder and its subfolders."""
     return read_table(spark, folder, "raw_files")
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook bodies of a landing folder as (source_file, content)."""
+    return read_table(spark, folder, "workbook_files").withColumnRenamed("file_name", "source_file")

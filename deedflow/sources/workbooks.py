@@ -3,15 +3,15 @@
 Workbooks arrive as a DataFrame of ``(source_file, content binary)`` — from
 ``spark.read.format("binaryFile")`` or from landed fetch bodies. A workbook cannot
 be split, so parallelism is across files: each task decodes its files one at a
-time and emits rows in bounded Arrow batches, so memory is bounded by one sheet.
+time and emits a file's rows once all of it was read, so memory is bounded by one sheet.
 
 ``.xlsx`` is read with the standard library (a zip of XML parts): the first sheet
 is resolved through the workbook relationships; shared and inline strings are
 supported; gaps between rows and cells are kept (missing rows as empty lists,
-missing cells as nulls); whole numbers print without '.0'; date-styled serial
+missing cells as nulls) up to the last value; numbers print as plain decimals; date-styled serial
 numbers become 'YYYY-MM-DD HH:MM:SS' in either date system. Legacy ``.xls`` is
 decoded with ``xlrd`` when the executors have it; otherwise the file is reported.
-Every failure is reported per file instead of failing the job.
+A failure is reported per file instead of failing the job.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.paths import suffix
+from deedflow.operators.sheets import decoder_for
 
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -38,6 +39,8 @@ BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 
 DECODED_SCHEMA = "source_file string, row_idx bigint, cells array<string>, error string"
 BATCH_ROWS = 4096
+# First bytes of the compound files that hold .xls workbooks.
+OLE_MAGIC = b"\xd0\xcf\x11\xe0"
 
 
 def _col_index(ref: str) -> int:
@@ -61,25 +64,26 @@ def _is_date_code(code: str) -> bool:
 
 
 def _number_text(raw: str) -> str:
-    try:
-        v = float(raw)
-    except ValueError:
-        return raw
-    if v.is_integer() and abs(v) < 1e16:
-        return str(int(v))
-    return repr(v)
+    """A number as a plain decimal: no exponent, no trailing zeros after the point."""
+    whole = raw.lstrip("+-").isdigit()
+    text = format(Decimal(raw if whole else repr(float(raw))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
 
 
 def _serial_text(raw: str, date1904: bool) -> str:
     v = float(raw)
     base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    if not date1904 and 1 <= v < 60:
+        # Serial 60 is a 29 February 1900 that never was; the days before it count one less.
+        base += dt.timedelta(days=1)
     stamp = base + dt.timedelta(days=v)
     stamp = stamp.replace(microsecond=0) if stamp.microsecond < 500000 else (stamp + dt.timedelta(seconds=1)).replace(microsecond=0)
     return stamp.strftime("%Y-%m-%d %H:%M:%S")
 
 
 def _text_of(el: ET.Element) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{NS_MAIN}t"))
+    """Text of a string item, plain or in formatted runs, without phonetic hints."""
+    return "".join(t.text or "" for t in (*el.findall(f"{NS_MAIN}t"), *el.findall(f"{NS_MAIN}r/{NS_MAIN}t")))
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> tuple[str, bool]:
@@ -118,7 +122,7 @@ def _date_styles(z: zipfile.ZipFile) -> list[bool]:
 
 
 def xlsx_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """``(row_idx, cells)`` of the first sheet of an .xlsx workbook, gaps kept."""
+    """``(row_idx, cells)`` of the first sheet of an .xlsx workbook, from the top to the last value."""
     z = zipfile.ZipFile(io.BytesIO(data))
     sheet_path, date1904 = _first_sheet_path(z)
     shared: list[str] = []
@@ -128,15 +132,13 @@ def xlsx_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
                 shared.append(_text_of(el))
                 el.clear()
     dates = _date_styles(z)
-    next_row = 0
+    next_row, last_seen = 0, -1
     for _, el in ET.iterparse(z.open(sheet_path)):
         if el.tag != f"{NS_MAIN}row":
             continue
         r = el.get("r")
-        idx = int(r) - 1 if r else next_row
-        while next_row < idx:
-            yield next_row, []
-            next_row += 1
+        idx = int(r) - 1 if r else last_seen + 1
+        last_seen = idx
         cells: list[str | None] = []
         pos = 0
         for c in el.iter(f"{NS_MAIN}c"):
@@ -161,21 +163,28 @@ def xlsx_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
                 style = int(c.get("s", "0"))
                 is_date = style < len(dates) and dates[style]
                 text = _serial_text(v.text, date1904) if is_date else _number_text(v.text)
-            cells.append(text)
+            cells.append(text or None)
             pos = col + 1
         while cells and cells[-1] is None:
             cells.pop()
+        el.clear()
+        if not cells:
+            continue
+        for gap in range(next_row, idx):
+            yield gap, []
         yield idx, cells
         next_row = idx + 1
-        el.clear()
 
 
 def xls_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """``(row_idx, cells)`` of the first sheet of a legacy .xls workbook (needs ``xlrd``)."""
+    if not data.startswith(OLE_MAGIC):
+        raise ValueError("not an .xls workbook")
     import xlrd
 
     book = xlrd.open_workbook(file_contents=data, on_demand=True)
     sh = book.sheet_by_index(0)
+    next_row = 0
     for i in range(sh.nrows):
         out: list[str | None] = []
         for c in sh.row(i):
@@ -186,80 +195,64 @@ def xls_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
             elif c.ctype == xlrd.XL_CELL_NUMBER:
                 out.append(_number_text(repr(c.value)))
             else:
-                out.append(str(c.value))
+                out.append(str(c.value) or None)
         while out and out[-1] is None:
             out.pop()
-        yield i, out
+        if out:
+            for gap in range(next_row, i):
+                yield gap, []
+            yield i, out
+            next_row = i + 1
+
+
+def _batch(name: str, rows: list[tuple], error: str | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([name] * len(rows), pa.string()),
+            pa.array([r[0] for r in rows], pa.int64()),
+            pa.array([r[1] for r in rows], pa.list_(pa.string())),
+            pa.array([error] * len(rows), pa.string()),
+        ],
+        names=["source_file", "row_idx", "cells", "error"],
+    )
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flush(files, idxs, cells, errs):
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(files, pa.string()),
-                pa.array(idxs, pa.int64()),
-                pa.array(cells, pa.list_(pa.string())),
-                pa.array(errs, pa.string()),
-            ],
-            names=["source_file", "row_idx", "cells", "error"],
-        )
+def _decode_file(name: str, decoder: str, data: bytes | None) -> list[pa.RecordBatch]:
+    """All rows of one workbook, or one row with the reason why it can't be read whole."""
+    batches, rows = [], []
+    try:
+        for row in (xlsx_rows if decoder == "xlsx" else xls_rows)(data or b""):
+            rows.append(row)
+            if len(rows) == BATCH_ROWS:
+                batches.append(_batch(name, rows))
+                rows = []
+        return [*batches, _batch(name, rows)]
+    except ImportError as e:
+        return [_batch(name, [(None, None)], f"no decoder available: {e}")]
+    except Exception as e:
+        # Damaged bodies fail in many ways inside the zip, XML and number readers.
+        return [_batch(name, [(None, None)], f"undecodable: {type(e).__name__}: {e}")]
+
 
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names = batch.column("source_file").to_pylist()
-        formats = batch.column("format").to_pylist()
-        for i, (name, fmt) in enumerate(zip(names, formats)):
-            data = batch.column("content")[i].as_py()
-            files, idxs, cells, errs = [], [], [], []
-            try:
-                if data is None:
-                    raise ValueError("no content")
-                rows = xlsx_rows(data) if fmt == "xlsx" else xls_rows(data)
-                for idx, row in rows:
-                    files.append(name)
-                    idxs.append(idx)
-                    cells.append(row)
-                    errs.append(None)
-                    if len(files) >= BATCH_ROWS:
-                        yield flush(files, idxs, cells, errs)
-                        files, idxs, cells, errs = [], [], [], []
-            except ImportError as e:
-                files, idxs, cells, errs = [name], [None], [None], [f"no decoder available: {e}"]
-            except Exception as e:
-                files, idxs, cells, errs = [name], [None], [None], [f"undecodable: {type(e).__name__}: {e}"]
-            if files:
-                yield flush(files, idxs, cells, errs)
+        for i in range(batch.num_rows):
+            yield from _decode_file(*(batch.column(c)[i].as_py() for c in ("source_file", "decoder", "content")))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode ``(source_file, content)`` rows whose name ends in .xls or .xlsx.
-
-    The container is recognised from the body's first bytes (a zip for .xlsx, an
-    OLE compound file for .xls), so a misnamed workbook is still read.
+    """Decode ``(source_file, content)`` rows whose name ends in .xls or .xlsx, in the format that names.
 
     Output ``source_file, row_idx, cells, error``: decoded rows have a null error;
-    a file that could not be decoded gives one row with null row_idx and the reason.
+    a file that could not be decoded whole gives one row with null row_idx and the reason.
     """
-    sfx = suffix(F.col("source_file"))
-    magic = F.substring(F.col("content"), 1, 4)
-    fmt = (
-        F.when(~sfx.isin(".xls", ".xlsx"), F.lit(None))
-        .when(magic == F.lit(b"PK\x03\x04"), F.lit("xlsx"))
-        .when(magic == F.lit(b"\xd0\xcf\x11\xe0"), F.lit("xls"))
-        .when(sfx == ".xlsx", F.lit("xlsx"))
-        .otherwise(F.lit("xls"))
-    )
-    routed = files.select("source_file", fmt.alias("format"), "content").where(F.col("format").isNotNull())
-    return routed.mapInArrow(_decode, DECODED_SCHEMA)
+    routed = files.select("source_file", decoder_for(F.col("source_file")).alias("decoder"), "content")
+    return routed.where(F.col("decoder").isNotNull()).mapInArrow(_decode, DECODED_SCHEMA)
 
 
 def sheet_rows_of(decoded: DataFrame) -> DataFrame:
-    """Rows of fully decoded files, in the ``sheet_rows`` layout.
-
-    A file whose decoding failed part way is left out whole.
-    """
-    failed = decoded.where(F.col("error").isNotNull()).select("source_file")
-    ok = decoded.where(F.col("error").isNull()).join(failed, on="source_file", how="left_anti")
-    return ok.select("source_file", "row_idx", "cells")
+    """Rows of decoded files, in the ``sheet_rows`` layout."""
+    return decoded.where(F.col("error").isNull()).select("source_file", "row_idx", "cells")
 
 
 def decode_failures(decoded: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import deedflow.entrypoints as jobs
 from deedflow.operators import links as L
 from deedflow.operators import sheets as S
+from deedflow.operators.trends_sql import WHERE_TO_BUY_SQL
 from deedflow.plans import jobs as J
 from deedflow.plans.presets import clean_market
 from deedflow.schema import SALE_FIELDS
 from deedflow.sources.landing import land
 
-from sale_tables import folder, rows_of_spark
+from sale_tables import assert_same_rows, duck, folder, rows_of_spark
 from test_rules import sale_rows
 
 
@@ -57,6 +59,22 @@ def test_stage_rejects_equal_stems(spark):
     assert skipped == {"t.csv": "no decoder"}
 
 
+def test_strict_cleaning_keeps_published_table(spark):
+    out = f"{fresh()}/published"
+    good = [{"sale_price": "200000", "sale_date": "2021-05-01"}, {"address": "1 MAIN STREET"}]
+    assert J.strict_clean_full(sale_rows(spark, good), out).count() == 0
+    bad = [*good, {"sale_price": "$5"}, {"sale_price": "$4", "sale_date": "TBD"}]
+    failed = [tuple(r)[:2] + (r.first_value,) for r in J.strict_clean_full(sale_rows(spark, bad), out).collect()]
+    assert sorted(failed) == [("sale_date", 1, "TBD"), ("sale_price", 2, "$5")]
+    assert spark.read.option("header", True).csv(out).count() == 2
+
+
+def test_where_to_buy_matches_sql(spark):
+    for scale in ("sf0.01", "odd"):
+        got = jobs.where_to_buy(spark, folder(scale)).withColumn("yearly_growth", F.round("yearly_growth", 9))
+        assert_same_rows(got, duck(folder(scale)), WHERE_TO_BUY_SQL)
+
+
 def test_csv_round_trip_keeps_text(spark):
     # Made-up values chosen to break naive CSV handling.
     nasty = ['  lead', 'trail  ', 'tab\there', 'line\nbreak', 'cr\r\nlf', 'quote "q"', 'comma, inside', 'Ünïcødé straße', '""', ' ', 'N/A', '']

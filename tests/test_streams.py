@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import deedflow.entrypoints as jobs
 from deedflow.operators.links import land_responses
 from deedflow.operators.trends import sales_trends
 from deedflow.plans.presets import clean_full
@@ -47,6 +48,15 @@ def test_clean_full_stream_restart(spark):
     assert rows_of_spark(got.select(*ST.CLEAN_FULL_STREAM_COLUMNS)) == rows_of_spark(want)
 
 
+def test_table_folder_that_grows(spark, tmp_path):
+    table = tmp_path / "sale_records.parquet"
+    table.mkdir()
+    pieces = split_table("sale_records", 2, "line_no")
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, f"{table}/part-{i}.parquet")
+        assert jobs.clean_full_stream(spark, str(tmp_path)).count() == clean_full(spark.read.parquet(str(table))).count()
+
+
 def test_landing_stream_out_of_order(spark):
     pieces = split_table("fetch_responses", 3, "seq", reverse=True)
     got = run_in_two_goes(spark, pieces, ST.landing_stream)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 
-from deedflow.sources.workbooks import decode_failures, decode_workbooks, sheet_rows_of, xlsx_rows
+from deedflow.plans.jobs import clean_workbook_folder
+from deedflow.sources.workbooks import decode_failures, decode_workbooks, read_workbook_files, sheet_rows_of, xlsx_rows
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -63,6 +64,49 @@ def test_decode_job(spark):
     )
     decoded = decode_workbooks(files)
     rows = sorted((r[0], r[1]) for r in sheet_rows_of(decoded).collect())
-    assert rows == [("a.xlsx", i) for i in range(4)] + [("e.xls", i) for i in range(4)]
+    assert rows == [("a.xlsx", i) for i in range(4)]
     failed = {r[0] for r in decode_failures(decoded).collect()}
-    assert failed == {"b.xlsx", "c.xls"}
+    assert failed == {"b.xlsx", "c.xls", "e.xls"}
+
+
+def cell(value: str) -> str:
+    return f'<c t="inlineStr"><is><t>{value}</t></is></c>' if value else "<c/>"
+
+
+def sales_sheet(preamble: int, addresses: list[str]) -> bytes:
+    """A workbook made up for the test: title rows, the header, one sale per address."""
+    lines = [["Sales"]] * preamble + [["BOROUGH", "NEIGHBORHOOD"]]
+    lines += [["1", "HARBOR POINT", *[""] * 6, a, *[""] * 10, "900000", "2021-05-06"] for a in addresses]
+    return workbook("".join(f"<row>{''.join(cell(v) for v in line)}</row>" for line in lines), ["x", "yy"])
+
+
+def test_folder_of_workbooks_to_cleaned_table(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, preamble in (("a.xlsx", 3), ("b.xlsx", 4), ("c.xlsx", 6)):
+        (landing / name).write_bytes(sales_sheet(preamble, [f"{preamble} MAIN STREET, 2A", "9 MAIN STREET"]))
+    (landing / "cut.xlsx").write_bytes(sales_sheet(3, ["1 MAIN STREET"])[:-40])
+    (landing / "notes.xlsx").write_bytes(workbook(f"<row>{cell('just a note')}</row>", ["x", "yy"]))
+    files = read_workbook_files(spark, str(landing))
+    for _ in range(2):
+        cleaned = clean_workbook_folder(files, f"{tmp_path}/work", f"{tmp_path}/prod")
+    got = sorted((r.source_file, r.row_idx, r.address, r.apartment_number, r.sale_price) for r in cleaned.collect())
+    assert got == [
+        row
+        for name, k in (("a.xlsx", 3), ("b.xlsx", 4), ("c.xlsx", 6))
+        for row in ((name, k + 1, f"{k} MAIN STREET", " 2A", 900000.0), (name, k + 2, "9 MAIN STREET", None, 900000.0))
+    ]
+    skipped = {r.source_file: r.reason for r in spark.read.parquet(f"{tmp_path}/work/reports/skipped_files").collect()}
+    assert skipped["notes.xlsx"] == "no header" and skipped["cut.xlsx"].startswith("undecodable") and len(skipped) == 2
+    assert spark.read.option("header", True).csv(f"{tmp_path}/prod").count() == 6
+
+
+def test_number_text():
+    numbers = ["2017.0", "1.25E6", "0.5", "1E-7", "-3", "100", "0"]
+    sheet = f"<row>{''.join(f'<c><v>{n}</v></c>' for n in numbers)}</row>"
+    assert list(xlsx_rows(workbook(sheet, ["x", "yy"]))) == [(0, ["2017", "1250000", "0.5", "0.0000001", "-3", "100", "0"])]
+
+
+def test_rows_end_at_last_value():
+    sheet = f'<row r="2">{cell("x")}{cell("")}</row><row r="3">{cell("")}</row><row r="9"/>'
+    assert list(xlsx_rows(workbook(sheet, ["x", "yy"]))) == [(0, []), (1, ["x"])]
