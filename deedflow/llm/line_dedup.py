@@ -21,6 +21,8 @@ from deedflow.llm.filters import log2_bits_for, seen_again, suspected
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+# Shares that the documents holding one line are dealt into, so that no task meets them all.
+SHARES = 64
 
 
 def line_keys(piece: Piece, min_chars: int) -> tuple[np.ndarray, ...]:
@@ -88,15 +90,19 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
 
     lines_seen = known.select("doc_id", "text_key", "text").mapInArrow(
         suspects, "doc_id long, text_key long, line int, digest binary"
-    )
-    # A document counts once for a line: first per (line, document), then per line.
+    ).withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)))
+    # A document counts once for a line: first per (line, document), then per share, then per
+    # line. The verdict returns to the shares that hold the line, never more rows than came.
     shared = (
-        lines_seen.groupBy("digest", "doc_id").agg(F.lit(1).alias("one")).groupBy("digest")
-        .agg(F.count("one").alias("documents"), F.max("doc_id").alias("keeper"))
+        lines_seen.groupBy("digest", "share", "doc_id").agg(F.lit(1).alias("one"))
+        .groupBy("digest", "share").agg(F.count("one").alias("documents"), F.max("doc_id").alias("keeper"))
+        .groupBy("digest")
+        .agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"), F.collect_list("share").alias("shares"))
         .where(F.col("documents") >= min_documents)
+        .select("digest", "keeper", F.explode("shares").alias("share"))
     )
     drops = (
-        lines_seen.join(shared, "digest").where(F.col("doc_id") != F.col("keeper"))
+        lines_seen.join(shared, ["digest", "share"]).where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("drop"))
     )
 
