@@ -52,6 +52,18 @@ def test_perplexity_bands_reject_junk(spark):
     assert kept == set(range(200))
 
 
+def test_perplexity_tells_junk_in_any_script(spark):
+    """Words of Cyrillic syllables against the same letters at random, both made up for the test."""
+    rng = random.Random(17)
+    cyrillic = {x: 0x430 + x - 0x61 for x in range(0x61, 0x7B)}
+    texts = {i: prose(rng, n=200).translate(cyrillic) for i in range(400)}
+    for i in range(500, 520):
+        letters = sorted(set(texts[0]) - set(" .,"))
+        texts[i] = re.sub(r"[^ .,]", lambda _: rng.choice(letters), prose(rng, n=200))
+    kept = {r["doc_id"] for r in judge_quality(documents(spark, texts)).where("kept").collect()}
+    assert kept == set(range(400))
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(8)
     made = {i: list(SOUNDS)[i % 3] for i in range(240)}
