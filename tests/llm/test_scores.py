@@ -1,13 +1,16 @@
 """Toxicity, language, perplexity and quality scores, over texts made up for the tests."""
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from llm_rows import documents
 from pyspark.sql import functions as F
 
+from deedflow.llm.buffers import BYTE_CODES, prefix_sums, span_hash
 from deedflow.llm.language import fit_centroids, identify_language
 from deedflow.llm.perplexity import judge_quality
 from deedflow.llm.quality import fit_quality, good_documents, score_quality
@@ -90,6 +93,25 @@ def test_toxicity_of_unseen_texts(spark):
     assert len(rows) == 200 + len(ODD) and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_toxic_words_with_similar_hashes(spark):
+    """Insults made up for the test, each with an ordinary word whose hash begins with the same 21 bits."""
+    names = ["".join(x) for x in itertools.product("bdfgklmnprstvz", "aeiou", "bdfgklmnprstvz", "aeiou", "xq")]
+    data = np.frombuffer("".join(names).encode(), np.uint8)
+    start = np.arange(len(names)) * 5
+    places = span_hash(prefix_sums(BYTE_CODES[data]), start, start + 5) >> np.uint64(43)
+    order = np.argsort(places)
+    twins = [(names[a], names[b]) for a, b in itertools.pairwise(order) if places[a] == places[b]][:3]
+    assert twins
+    rng = random.Random(19)
+    texts = {i: f"{prose(rng)} {rng.choice(twins)[i % 4 != 0]} {prose(rng)}" for i in range(600)}
+    docs = documents(spark, texts)
+    # Small blocks, so that every text is measured in several passes.
+    models = fit_toxicity(docs.where("doc_id < 400").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")), block=2000)
+    assert len(models.blocks) > 1
+    rows = score_toxicity(docs.where("doc_id >= 400"), models).collect()
+    assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in rows) >= 0.95 * len(rows) == 190
+
+
 @pytest.mark.parametrize("junk", ["$$$ *** &&&", "SHOUT!! LOUD!!", "word word word"])
 def test_quality_without_labels(spark, junk):
     rng = random.Random(10)
