@@ -4,8 +4,8 @@ Texts become TF-IDF vectors of hashed byte trigrams, normalised to unit length.
 Document frequencies come from all labelled training texts. Each language's centroids
 come from spherical k-means over a bounded sample of its texts (``SAMPLE``), so that a
 language with several kinds of text has a centroid near each. A text takes the language
-of the centroid with the largest cosine, and is marked as not accepted where that
-cosine lies further below the centroid's own texts than those spread.
+of the centroid with the largest cosine, and is marked as not accepted where nearly all
+of the centroid's own texts lie closer to it.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ CENTROIDS = 4
 #: Expected number of sampled training texts per language.
 SAMPLE = 1500
 ROUNDS = 12
-#: A text is accepted down to this many spreads below its centroid's mean cosine.
-SPREADS = 6.0
+#: A text is accepted down to the cosine that this share of its centroid's own texts stay below.
+REJECTED = 0.01
 UNKNOWN = "und"
 HAS_LETTER = r"\p{L}"
 
@@ -125,7 +125,7 @@ def fit_centroids(training: DataFrame, sample: int = SAMPLE, k: int = CENTROIDS)
         for j, mean in enumerate(means):
             near = cosine[own == j]
             if len(near):
-                rows.append((key[0].as_py(), mean.astype(np.float32).tobytes(), float(near.mean() - SPREADS * (near.std() + 0.01))))
+                rows.append((key[0].as_py(), mean.astype(np.float32).tobytes(), float(np.quantile(near, REJECTED))))
         return pa.table(dict(zip(("lang", "direction", "least"), map(list, zip(*rows, strict=True)), strict=True)))
 
     found = chosen.groupBy("lang").applyInArrow(cluster, "lang string, direction binary, least double").collect()

@@ -81,6 +81,22 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_of_an_unknown_language_are_not_accepted(spark):
+    rng = random.Random(18)
+    made = {i: list(SOUNDS)[i % 3] for i in range(600)}
+
+    def text(lang: str) -> str:
+        # The unknown language shares most of its words with a known one.
+        return f"{prose(rng, n=60)} {prose(rng, lang, 20)}" if lang == "cc" else prose(rng, lang, rng.randrange(2, 60))
+
+    docs = documents(spark, {i: text(lang) for i, lang in made.items()})
+    names = F.element_at(F.array(*[F.lit(x) for x in SOUNDS]), (F.col("doc_id") % 3 + 1).cast("int"))
+    model = fit_centroids(docs.withColumn("lang", names).where("doc_id < 450 and lang != 'cc'"))
+    accepted = {r["doc_id"]: r["accepted"] for r in identify_language(docs.where("doc_id >= 450"), model).collect()}
+    assert not any(accepted[i] for i in accepted if made[i] == "cc")
+    assert sum(accepted[i] for i in accepted if made[i] != "cc") >= 90
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(9)
     insults = ["grobbish", "snarkle", "vilefoo"]
