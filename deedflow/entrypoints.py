@@ -18,6 +18,7 @@ from deedflow.operators import links as L
 from deedflow.operators import reports as R
 from deedflow.operators import sheets as S
 from deedflow.operators import trends as T
+from deedflow.operators import misspellings, neighborhood_codes, price_index, settled_facts
 from deedflow.plans import jobs as J
 from deedflow.plans.presets import clean_full as _clean_full
 from deedflow.plans.presets import clean_market as _clean_market
@@ -620,7 +621,7 @@ def landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream fetch results into the landed table per file name; return that table."""
     base = fresh_folder(spark, "landing_stream")
     ST.run_available(ST.landing_stream(_stream_of(spark, folder, "fetch_responses"), f"{base}/out", f"{base}/ckpt"))
-    return spark.read.parquet(f"{base}/out")
+    return ST.landed_bodies(spark, f"{base}/out").select("file_name", "seq", "url", F.length("content").cast("long").alias("content_bytes"))
 
 
 def sales_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -628,3 +629,26 @@ def sales_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_folder(spark, "sales_trends_stream")
     ST.run_available(ST.sales_trends_stream(_stream_of(spark, folder, "sale_records"), f"{base}/out", f"{base}/ckpt"))
     return spark.read.parquet(f"{base}/out")
+
+
+# ---- corrections and prices learned from the sales -----------------------------
+
+
+def name_neighborhood_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The neighborhood that each four-digit code stands for, by the named sales on the nearest blocks."""
+    return neighborhood_codes.name_neighborhood_codes(_raw(spark, folder))
+
+
+def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Price index per borough and year from lots that sold more than once."""
+    return price_index.repeat_sales_index(_market(spark, folder))
+
+
+def settle_lot_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Year built and postal code of every lot, settled by the files that are mostly right."""
+    return settled_facts.settle_lot_facts(_full(spark, folder))
+
+
+def misspelled_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Probable misspellings among categories, neighborhoods and addresses, with the more common spelling."""
+    return misspellings.misspelled_names(_raw(spark, folder))

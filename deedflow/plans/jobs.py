@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deedflow.operators import links as L
 from deedflow.operators import sheets as S
 from deedflow.operators.cleaning import null_tokens
+from deedflow.operators.reconcile import each_sale, sale_identity, without_known
 from deedflow.operators.reports import cardinality_report, conversion_failures, table_shape
 from deedflow.plans.presets import FULL_COLUMNS, MARKET_COLUMNS, clean_full, clean_market, exported_years
 from deedflow.rules import DEFAULT_HOST, FIRST_EXPORT_YEAR, LAST_EXPORT_YEAR
@@ -108,6 +109,16 @@ def export_by_year(
     return back.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def export_reconciled(merged: DataFrame, out_dir: str) -> DataFrame:
+    """Write reconciled sales, each as often as it counts, in place of the exported years they touch.
+
+    Other years of the export stay as they are. Returns the rows per year of the whole export.
+    """
+    rows = each_sale(merged)
+    rows.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS).partitionBy("year").csv(out_dir)
+    return read_export(merged.sparkSession, out_dir, rows.columns).groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def read_export(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> DataFrame:
     """Read a yearly export back as text; ``year`` comes from the folder names.
 
@@ -271,7 +282,8 @@ def refresh_year_partitions(
     when ``export_dir`` holds no export yet. The rolling rows are cleaned with the
     market preset; for every sale year they touch, that year's folder is rewritten
     as its previous rows, minus the sale months of a rolling file that its new copy
-    covers, plus the new rows. A rolling file covers twelve months, so months that have
+    covers, plus the new rows. A sale that the annual workbooks already report is not
+    added again (see ``without_known``). A rolling file covers twelve months, so months that have
     left its window stay as they were. Other years are left untouched (dynamic partition overwrite). The
     refreshed rows are checkpointed before the overwrite, since a path cannot be
     read and replaced by the same job.
@@ -300,7 +312,11 @@ def refresh_year_partitions(
         .join(covered, on=["source_file", "month"], how="left_anti")
         .drop("month")
     )
-    refreshed = kept.unionByName(fresh_text).checkpoint(eager=True)
+    # Exported dates carry a 'T' between day and time.
+    both = kept.unionByName(fresh_text).withColumn("sale_date", F.substring(F.translate("sale_date", "T", " "), 1, 19))
+    # The rows are read several times; the checkpoint keeps the cleaning out of that.
+    both = both.checkpoint()
+    refreshed = without_known(both, is_rolling, sale_identity(MARKET_COLUMNS), SHEET_LINEAGE).checkpoint(eager=True)
     (
         refreshed.hint("rebalance", "year")
         .write.mode("overwrite")

@@ -25,3 +25,14 @@ def test_months_that_left_the_window_stay(spark, tmp_path):
     assert count(first) == {"2021": 3, "2022": 1}
     moved = sheet("rollingsales_a.xlsx", ["2021-03-01", "2021-03-09", "2022-01-01", "2022-02-01"])
     assert count(refresh_year_partitions(table(annual + moved), layouts, out)) == {"2021": 4, "2022": 2}
+
+
+def test_a_sale_in_both_workbooks_is_exported_once(spark, tmp_path):
+    table = lambda rows: spark.createDataFrame(rows, "source_file string, row_idx long, cells array<string>")
+    layouts = spark.createDataFrame([("rollingsales_a.xlsx", 1), ("2021_a.xlsx", 1)], "file_name string, skip_rows int")
+    annual = sheet("2021_a.xlsx", ["2021-01-05", "2021-02-05", "2021-02-05"])
+    # One sale as often as in the annual workbook, one more often, one new.
+    rolling = sheet("rollingsales_a.xlsx", ["2021-01-05", "2021-02-05", "2021-02-05", "2021-02-05", "2021-03-05"])
+    for _ in range(2):
+        report = refresh_year_partitions(table(annual + rolling), layouts, f"{tmp_path}/export")
+        assert {r["year"]: r["rows"] for r in report.collect()} == {"2021": 5}

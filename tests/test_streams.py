@@ -59,14 +59,29 @@ def test_table_folder_that_grows(spark, tmp_path):
 
 def test_landing_stream_out_of_order(spark):
     pieces = split_table("fetch_responses", 3, "seq", reverse=True)
-    got = run_in_two_goes(spark, pieces, ST.landing_stream)
+    outs = []
+    run_in_two_goes(spark, pieces, lambda stream, out, ckpt: outs.append(out) or ST.landing_stream(stream, out, ckpt))
+    got = ST.landed_bodies(spark, outs[0])
     resp = spark.read.parquet(f"{folder('sf0.01')}/fetch_responses.parquet")
-    want = land_responses(resp, require_ok=True).select(
-        "file_name", "seq", "url", F.length("content").cast("long").alias("content_bytes")
-    )
+    want = land_responses(resp, require_ok=True).select("file_name", "seq", "url", "content")
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_a_new_fetch_rewrites_one_entry(spark, tmp_path):
+    fetch = lambda seq, name, body: (seq, f"https://x.org/{name}", 200, body)
+    schema = "seq long, url string, status int, content binary"
+    src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    land = lambda: ST.run_available(ST.landing_stream(ST.read_stream(spark, src), out, f"{tmp_path}/ckpt"))
+    spark.createDataFrame([fetch(5, "a.xls", b"a5"), fetch(6, "b.xls", b"b6")], schema).write.parquet(src)
+    land()
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.glob("out/entry=*/*.parquet")}
+    # A later fetch of one file, and one of the other that arrives too late.
+    spark.createDataFrame([fetch(7, "a.xls", b"a7"), fetch(2, "b.xls", b"b2")], schema).write.mode("append").parquet(src)
+    land()
+    assert {r["file_name"]: bytes(r["content"]) for r in ST.landed_bodies(spark, out).collect()} == {"a.xls": b"a7", "b.xls": b"b6"}
+    assert len([p for p, at in files.items() if p.exists() and p.stat().st_mtime_ns == at]) == 1
+
+
 def test_sales_trends_stream_restart(spark):
     from deedflow.plans.presets import clean_market
 
