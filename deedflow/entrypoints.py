@@ -27,7 +27,7 @@ from deedflow.schema import NUMERIC_TYPES, SALE_FIELDS, SHEET_LINEAGE, STAGED_LI
 from deedflow.sources import tables as io
 from deedflow.sources.workbooks import decode_workbooks
 from deedflow.streaming import jobs as ST
-from deedflow.workspace import fresh_folder, is_folder
+from deedflow.workspace import ensure_checkpoint_dir, fresh_folder, is_folder
 
 LINEAGE = list(STAGED_LINEAGE)
 
@@ -389,12 +389,13 @@ def neighborhood_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return R.neighborhood_spellings(_raw(spark, folder))
 
 
-def quarantine_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Present values that do not convert, written beside the cleaned output."""
-    out = R.quarantine_cast_failures(_raw(spark, folder))
-    target = fresh_folder(spark, "quarantine")
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def quarantine_cast_failures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned full-preset table, and beside it the present values that do not convert; return those."""
+    target = output or fresh_folder(spark, "clean_full")
+    J.write_cleaned(_full(spark, folder), target, "quarantine_cast_failures")
+    quarantine = f"{target.rstrip('/')}_quarantine"
+    R.quarantine_cast_failures(_raw(spark, folder)).write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,11 +480,11 @@ def land_rolling(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) ->
     )
 
 
-def etl_entry(spark: SparkSession, folder: str) -> DataFrame:
+def etl_entry(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The script end to end: land, stage, clean with the full preset, write."""
+    base = fresh_folder(spark, "etl")
     return J.etl_entry(
-        io.listing_pages(spark, folder), io.fetch_responses(spark, folder), io.sheet_rows(spark, folder),
-        fresh_folder(spark, "etl"),
+        io.listing_pages(spark, folder), io.fetch_responses(spark, folder), io.sheet_rows(spark, folder), base, output or f"{base}/prod"
     )
 
 
@@ -555,10 +556,13 @@ def ragged_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 def stage_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Header and data rows per stem, written to a stage area."""
     rows = io.sheet_rows(spark, folder)
-    staged = S.stage_rows(rows)
+    ensure_checkpoint_dir(spark)
+    # One row per workbook, used by the report, the stem check and the staging.
+    headers = S.locate_header_row(rows).checkpoint()
+    staged = S.stage_rows(rows, headers)
     target = output or fresh_folder(spark, "stage")
-    J.write_report(S.skipped_workbooks(rows), f"{target}_reports", "skipped_workbooks")
-    J.stage_workbooks(staged, target)
+    J.write_report(S.skipped_workbooks(rows, headers), f"{target}_reports", "skipped_workbooks")
+    J.stage_workbooks(staged, target, S.staged_stems(headers))
     back = spark.read.schema(staged.schema).parquet(target)
     return back.select("stem", "row_idx", "kind", "cells")
 
@@ -568,24 +572,24 @@ def union_all_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return S.union_all_sheets(io.sheet_rows(spark, folder), io.sheet_layouts(spark, folder))
 
 
-def full_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def full_from_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The script's job from decoded sheets to the cleaned full-preset table."""
     base = fresh_folder(spark, "full_from_workbooks")
-    return J.full_from_workbooks(io.sheet_rows(spark, folder), f"{base}/stage", f"{base}/prod")
+    return J.full_from_workbooks(io.sheet_rows(spark, folder), f"{base}/stage", output or f"{base}/prod")
 
 
-def market_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def market_from_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The notebook's job from decoded sheets to the yearly market export."""
     base = fresh_folder(spark, "market_from_workbooks")
     return J.market_from_workbooks(
-        io.sheet_rows(spark, folder), io.sheet_layouts(spark, folder), f"{base}/stage", f"{base}/production"
+        io.sheet_rows(spark, folder), io.sheet_layouts(spark, folder), f"{base}/stage", output or f"{base}/production"
     )
 
 
-def refresh_year_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the rolling workbooks into the yearly export, rewriting only the years they touch."""
+def refresh_year_partitions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fold the rolling workbooks into the yearly export in ``output``, rewriting only the years they touch."""
     return J.refresh_year_partitions(
-        io.sheet_rows(spark, folder), io.sheet_layouts(spark, folder), fresh_folder(spark, "production")
+        io.sheet_rows(spark, folder), io.sheet_layouts(spark, folder), output or fresh_folder(spark, "production")
     )
 
 

@@ -72,32 +72,39 @@ def table_shape(raw: DataFrame) -> DataFrame:
     )
 
 
-def _cardinality_columns(exact: bool) -> list[Column]:
+def _cardinality_columns(exact: bool, category: str, neighborhood: str, full_kept: Column, market_kept: Column) -> list[Column]:
     def distinct(c: Column) -> Column:
         return F.count_distinct(c) if exact else F.approx_count_distinct(c, 0.01)
 
-    full_kept = _not_blank_full()
-    market_kept = _market_kept()
-    full_cat = _full("building_class_category")
-    full_nb = _full("neighborhood")
-    market_cat = F.coalesce(_market("building_class_category"), F.lit("0"))
-    market_nb = _market("neighborhood")
+    full_cat, full_nb = _full(category), _full(neighborhood)
+    market_cat = F.coalesce(_market(category), F.lit("0"))
+    market_nb = _market(neighborhood)
+    is_cat, is_nb = (F.col("field") == "cat", F.col("field") == "nb") if exact else (F.lit(True), F.lit(True))
     return [
-        distinct(F.when(full_kept, full_cat)).alias("full_cat_before"),
-        distinct(F.when(full_kept, canonical_category(full_cat))).alias("full_cat_after"),
-        distinct(F.when(full_kept, full_nb)).alias("full_nb_before"),
-        distinct(F.when(full_kept, replace_whole(full_nb, FULL_NEIGHBORHOODS))).alias("full_nb_after"),
-        distinct(F.when(market_kept, market_cat)).alias("market_cat_before"),
-        distinct(F.when(market_kept, canonical_category(market_cat))).alias("market_cat_after"),
-        distinct(F.when(market_kept, market_nb)).alias("market_nb_before"),
-        distinct(F.when(market_kept, replace_whole(rstrip_whitespace(market_nb), MARKET_NEIGHBORHOODS))).alias(
-            "market_nb_after"
-        ),
+        distinct(F.when(full_kept & is_cat, full_cat)).alias("full_cat_before"),
+        distinct(F.when(full_kept & is_cat, canonical_category(full_cat))).alias("full_cat_after"),
+        distinct(F.when(full_kept & is_nb, full_nb)).alias("full_nb_before"),
+        distinct(F.when(full_kept & is_nb, replace_whole(full_nb, FULL_NEIGHBORHOODS))).alias("full_nb_after"),
+        distinct(F.when(market_kept & is_cat, market_cat)).alias("market_cat_before"),
+        distinct(F.when(market_kept & is_cat, canonical_category(market_cat))).alias("market_cat_after"),
+        distinct(F.when(market_kept & is_nb, market_nb)).alias("market_nb_before"),
+        distinct(F.when(market_kept & is_nb, replace_whole(rstrip_whitespace(market_nb), MARKET_NEIGHBORHOODS))).alias("market_nb_after"),
     ]
 
 
+def _raw_values(raw: DataFrame) -> DataFrame:
+    """Distinct raw categories and neighborhoods, and whether any line that a preset keeps has them."""
+    both = F.array(*[F.struct(F.lit(f).alias("field"), F.col(c).alias("value")) for f, c in (("cat", "building_class_category"), ("nb", "neighborhood"))])
+    values = raw.select(_not_blank_full().alias("in_full"), _market_kept().alias("in_market"), F.explode(both).alias("v"))
+    return values.groupBy("v.field", "v.value").agg(F.max("in_full").alias("in_full"), F.max("in_market").alias("in_market"))
+
+
 def _cardinality(raw: DataFrame, exact: bool) -> DataFrame:
-    counts = raw.agg(*_cardinality_columns(exact))
+    if exact:
+        # Cleaning and counting the few distinct raw values equals cleaning and counting all lines.
+        counts = _raw_values(raw).agg(*_cardinality_columns(True, "value", "value", F.col("in_full"), F.col("in_market")))
+    else:
+        counts = raw.agg(*_cardinality_columns(False, "building_class_category", "neighborhood", _not_blank_full(), _market_kept()))
     kind = "bigint" if exact else "double"
     rows = []
     for preset in ("full", "market"):

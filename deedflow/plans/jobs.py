@@ -101,12 +101,13 @@ def export_by_year(
     Rows are rebalanced on the year before the write: adaptive execution groups each
     year's rows and splits a year larger than the advisory partition size over
     several tasks, so each task writes one year's files and no task writes a huge
-    year alone. Returns the rows written per year, read back with the year column.
+    year alone. Returns the rows written per year, counted during the write.
     """
-    rows = exported_years(market, first, last)
-    write_csv(rows.hint("rebalance", "year"), out_dir, partition_by=["year"])
-    back = read_export(rows.sparkSession, out_dir, rows.columns)
-    return back.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
+    years = [f"{y:04d}" for y in range(first, last + 1)]
+    written = Observation("export_by_year")
+    rows = exported_years(market, first, last).hint("rebalance", "year")
+    write_csv(rows.observe(written, *[F.count_if(F.col("year") == y).alias(y) for y in years]), out_dir, partition_by=["year"])
+    return market.sparkSession.createDataFrame([(y, written.get[y]) for y in years if written.get[y]], "year string, rows long")
 
 
 def export_reconciled(merged: DataFrame, out_dir: str) -> DataFrame:
@@ -261,7 +262,7 @@ def land_responses_job(responses: DataFrame, landing_dir: str, require_ok: bool
 
 
 def etl_entry(
-    pages: DataFrame, responses: DataFrame, rows: DataFrame, work_dir: str, host: str = DEFAULT_HOST
+    pages: DataFrame, responses: DataFrame, rows: DataFrame, work_dir: str, out_dir: str, host: str = DEFAULT_HOST
 ) -> DataFrame:
     """The script end to end: discover and land workbooks, stage the landed ones, clean, write, report shape.
 
@@ -270,7 +271,7 @@ def etl_entry(
     landed = land_annual(pages, responses, f"{work_dir}/raw", host)
     names = landed.select(F.col("file_name").alias("source_file"))
     workbooks = rows.join(names, on="source_file", how="left_semi")
-    return full_from_workbooks(workbooks, f"{work_dir}/stage", f"{work_dir}/prod")
+    return full_from_workbooks(workbooks, f"{work_dir}/stage", out_dir)
 
 
 def refresh_year_partitions(

@@ -83,7 +83,6 @@ def normalize_header_names(df: DataFrame) -> DataFrame:
 
 
 def rows_differing(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows in either table without an equal row in the other, counting copies (null equals null)."""
-    return left.exceptAll(right).select(F.lit("left").alias("side"), "*").unionByName(
-        right.exceptAll(left).select(F.lit("right").alias("side"), "*")
-    )
+    """Distinct rows that one table holds more often than the other, with how often ``left`` has them more (null equals null)."""
+    both = left.select("*", F.lit(1).alias("more_in_left")).unionByName(right.select("*", F.lit(-1).alias("more_in_left")))
+    return both.groupBy(*left.columns).agg(F.sum("more_in_left").alias("more_in_left")).where("more_in_left <> 0")
