@@ -122,7 +122,7 @@ def test_toxic_words_with_similar_hashes(spark):
     texts = {i: f"{prose(rng)} {rng.choice(twins)[i % 4 != 0]} {prose(rng)}" for i in range(600)}
     docs = documents(spark, texts)
     # Small blocks, so that every text is measured in several passes.
-    models = fit_toxicity(docs.where("doc_id < 400").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")), block=2000)
+    models = fit_toxicity(docs.where("doc_id < 400").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")), block=2000, size=1 << 26)
     assert len(models.blocks) > 1
     rows = score_toxicity(docs.where("doc_id >= 400"), models).collect()
     assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in rows) >= 0.95 * len(rows) == 190
