@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm.buffers import BYTE_CODES, Piece, lower_latin, pieces, prefix_sums, runs, span_hash
+from deedflow.llm.buffers import BYTE_CODES, Piece, lower_latin, mix, pieces, prefix_sums, runs, span_hash
 from deedflow.llm.documents import read_documents
 
 WINDOW = 8
@@ -26,6 +26,8 @@ MIN_WORDS = 5
 MIN_COVERED = 0.5
 #: Share of a question's slot values that must map to one value each.
 MIN_CONSISTENT = 0.8
+#: Questions with fewer template tokens are too common to tell a leak.
+SHORTEST = 4
 #: Benchmark windows sent to the tasks at a time; larger benchmarks take several passes.
 BLOCK_WINDOWS = 4_000_000
 LOG2_MARKS = 24
@@ -41,7 +43,7 @@ DIGIT = np.zeros(256, bool)
 DIGIT[0x30:0x3A] = True
 STOP = np.zeros(256, bool)
 STOP[list(b".!?:;\n|\"")] = True
-HITS = "{id} long, place int, window long, slots array<long>"
+HITS = "{id} long, place int, window long, slots array<long>, size int"
 
 
 def fingerprint(texts: list[str]) -> np.ndarray:
@@ -86,43 +88,75 @@ def templates(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return code[keep], own[keep], found.row[keep]
 
 
-def windows(code: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and fingerprints of the template windows within one row."""
-    n = len(code) - WINDOW + 1
+def windows(code: np.ndarray, row: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and fingerprints of the windows of ``size`` tokens within one row."""
+    n = len(code) - size + 1
     start = np.arange(max(n, 0))
-    start = start[row[start] == row[start + WINDOW - 1]]
-    return start, span_hash(prefix_sums(code), start, start + WINDOW)
+    start = start[row[start] == row[start + size - 1]]
+    return start, span_hash(prefix_sums(code), start, start + size)
 
 
-def slot_values(code: np.ndarray, own: np.ndarray, start: np.ndarray) -> list[list[int]]:
+def slot_values(code: np.ndarray, own: np.ndarray, start: np.ndarray, size: int = WINDOW) -> list[list[int]]:
     """For each window, the fingerprints of what fills its placeholders, in order."""
-    at = start[:, None] + np.arange(WINDOW)
+    at = start[:, None] + np.arange(size)
     slot = code[at] <= NAME
     values = own.view(np.int64)[at]
     return [v[s].tolist() for v, s in zip(values, slot, strict=True)]
 
 
-def hit_rows(batch: pa.RecordBatch, name: str, wanted: np.ndarray | None, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Windows of a batch's texts; only ``wanted`` ones, or those with enough words where it is None."""
+def window_rows(batch: pa.RecordBatch, name: str, piece: Piece, row: np.ndarray, start: np.ndarray, value: np.ndarray, slots: list, size: int) -> pa.RecordBatch:
+    """Rows of HITS for windows of a piece."""
+    place = start - np.searchsorted(row, row[start])
+    return pa.RecordBatch.from_arrays(
+        [
+            batch.column(name).take(pa.array(row[start] + piece.first)), pa.array(place.astype(np.int32)), pa.array(value.view(np.int64)),
+            pa.array(slots, pa.list_(pa.int64())), pa.array(np.full(len(start), size, np.int32)),
+        ],
+        [name, "place", "window", "slots", "size"],
+    )
+
+
+def asked_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The windows that stand for each benchmark item.
+
+    These are its windows with enough plain words. An item without one has all its windows
+    of WINDOW tokens, or one over its whole template if that is shorter. With too few plain words, their
+    numbers and names must match too.
+    """
     for piece in pieces(batch.column("text")):
         code, own, row = templates(piece)
+        words = np.append(0, np.cumsum(code > NAME))
         start, value = windows(code, row)
-        if wanted is None:
-            words = np.append(0, np.cumsum(code > NAME))
-            full = words[start + WINDOW] - words[start] >= MIN_WORDS
-        else:
-            full = marks[(value >> np.uint64(64 - LOG2_MARKS)).astype(np.int64)]
-            maybe = np.flatnonzero(full)
-            full[maybe] = wanted[np.minimum(np.searchsorted(wanted, value[maybe]), len(wanted) - 1)] == value[maybe]
-        start, value = start[full], value[full]
-        place = start - np.searchsorted(row, row[start])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(name).take(pa.array(row[start] + piece.first)), pa.array(place.astype(np.int32)), pa.array(value.view(np.int64)),
-                pa.array(slot_values(code, own, start), pa.list_(pa.int64())),
-            ],
-            [name, "place", "window", "slots"],
-        )
+        full = words[start + WINDOW] - words[start] >= MIN_WORDS
+        yield window_rows(batch, "item_id", piece, row, start[full], value[full], slot_values(code, own, start[full]), WINDOW)
+        tokens = np.bincount(row, minlength=piece.rows)
+        irregular = np.setdiff1d(np.flatnonzero(tokens >= SHORTEST), row[start[full]])
+        for size in np.unique(np.minimum(tokens[irregular], WINDOW)).tolist():
+            start, value = windows(code, row, size)
+            here = np.isin(row[start], irregular[np.minimum(tokens[irregular], WINDOW) == size])
+            start, value = start[here], value[here]
+            exact = words[start + size] - words[start] < MIN_WORDS
+            value[exact] = mix(windows(own, row, size)[1][here][exact])
+            yield window_rows(batch, "item_id", piece, row, start, value, slot_values(code, own, start, size), size)
+
+
+def found_rows(batch: pa.RecordBatch, wanted: np.ndarray, marks: np.ndarray, sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """The ``wanted`` windows of a batch's documents."""
+
+    def known(value: np.ndarray) -> np.ndarray:
+        hit = marks[(value >> np.uint64(64 - LOG2_MARKS)).astype(np.int64)]
+        maybe = np.flatnonzero(hit)
+        hit[maybe] = wanted[np.minimum(np.searchsorted(wanted, value[maybe]), len(wanted) - 1)] == value[maybe]
+        return hit
+
+    for piece in pieces(batch.column("text")):
+        code, own, row = templates(piece)
+        for size in sizes:
+            start, value = windows(code, row, size)
+            found = [value] if sizes == [WINDOW] else [value, mix(windows(own, row, size)[1])]
+            for values in found:
+                hit = known(values)
+                yield window_rows(batch, "doc_id", piece, row, start[hit], values[hit], slot_values(code, own, start[hit], size), size)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
@@ -130,17 +164,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float =
 
     Returns ``doc_id``, ``item_id``, ``covered`` (share of the item's template windows
     found with consistent slots) and ``windows`` (their number). Items with fewer than
-    eight template tokens, or whose windows are nearly all placeholders, have no window
-    and match nothing; so do null and empty texts and rows with a null id. Repeated rows
+    ``SHORTEST`` template tokens match nothing; nor do null and empty texts and rows with a null id. Repeated rows
     of either table give one pair.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null").distinct()
     asked = items.mapInArrow(
-        lambda batches: (r for b in batches for r in hit_rows(b, "item_id", None, None)), HITS.format(id="item_id")
+        lambda batches: (r for b in batches for r in asked_rows(b)), HITS.format(id="item_id")
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     distinct = asked.select("window").distinct()
+    sizes = sorted({WINDOW, *(r["size"] for r in asked.select("size").distinct().collect())})
     blocks = max(1, -(-distinct.count() // BLOCK_WINDOWS))
     found = None
     for block in range(blocks):
@@ -156,9 +190,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float =
             wanted, bits = sent.value
             marks = np.unpackbits(bits).astype(bool)
             for batch in batches:
-                yield from hit_rows(batch, "doc_id", wanted, marks)
+                yield from found_rows(batch, wanted, marks, sizes)
 
-        hits = texts.mapInArrow(search, HITS.format(id="doc_id"))
+        hits = texts.mapInArrow(search, HITS.format(id="doc_id")).drop("size")
         found = hits if found is None else found.union(hits)
     asked = asked.select("item_id", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
     matched = found.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
@@ -180,9 +214,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float =
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The document table without the documents that hold a benchmark question."""
-    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leaky_id")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leaky_id"], "left_anti")
+    """The document table without the rows whose text holds a benchmark question; other texts with the same id stay."""
+    content = F.xxhash64("doc_id", "text")
+    leaks = benchmark_leaks(docs.select(content.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("__content")).distinct()
+    return docs.join(leaks, content == F.col("__content"), "left_anti")
 
 
 def leak_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def content_id() -> Column:
+    """One number for a row's id and text, so that equal ids with different texts stay apart; null without an id."""
+    return F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+
+
 def with_row(rows: DataFrame, more: str) -> StructType:
     """Schema of ``doc_id``, ``row`` and the further columns that a task adds to ``keyed`` rows."""
     return StructType([rows.schema["doc_id"], rows.schema["row"], *StructType.fromDDL(more)])

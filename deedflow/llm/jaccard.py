@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from deedflow.llm.buffers import ASCII_LOWER, BYTE_CODES, Piece, mix, pieces, prefix_sums, span_hash, words
 from deedflow.llm.components import components
-from deedflow.llm.documents import read_documents
+from deedflow.llm.documents import content_id, read_documents
 from deedflow.workspace import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -227,9 +227,27 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, size: int =
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document table with only the smallest ``doc_id`` of each near-duplicate group; rows without an id stay."""
-    later = similar_documents(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("later_id")).distinct()
-    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
+    """The document table with one row of each near-duplicate group, that of the smallest ``doc_id``.
+
+    Rows are told apart by id and text: an id that occurs with different texts keeps each
+    text that copies no other. Of equal rows one stays. Rows without an id stay.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = similar_documents(docs.select(content_id().alias("doc_id"), "text")).select(F.col("doc_id").alias("content"), "class_id")
+    ids = docs.select("doc_id", content_id().alias("content")).where("content is not null").groupBy("content").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")
+    )
+    members = ids.join(found.distinct(), "content").checkpoint()
+    kept = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "content"))["content"].alias("content"))
+    gone = members.join(kept, "content", "left_anti").select(F.col("content").alias("__content"))
+    # Rows that repeat id and text are rare; one of each is taken without gathering them.
+    repeated = members.where("copies > 1").join(kept, "content", "left_semi").select(F.col("content").alias("__content"))
+    single = docs.join(gone.union(repeated), content_id() == F.col("__content"), "left_anti")
+    if not repeated.take(1):
+        return single
+    one = docs.join(repeated, content_id() == F.col("__content"), "left_semi").withColumn("__content", content_id())
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return single.union(one.groupBy("__content").agg(F.any_value(rest).alias("row")).select(*[F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:

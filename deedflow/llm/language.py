@@ -115,7 +115,8 @@ def fit_centroids(training: DataFrame, sample: int = SAMPLE, k: int = CENTROIDS)
     per_language = training.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     # A hash of the id picks about ``sample`` texts of each language, the same ones every time.
     draw = F.pmod(F.xxhash64("doc_id", F.lit("centroids")), F.lit(1 << 30)) / (1 << 30)
-    chosen = training.join(per_language, "lang").where(draw < sample / F.col("texts")).select("lang", "text")
+    # One row per language.
+    chosen = training.join(F.broadcast(per_language), "lang").where(draw < sample / F.col("texts")).select("lang", "text")
 
     def cluster(key: tuple, table: pa.Table) -> pa.Table:
         vectors = np.concatenate([unit_vectors(trigram_counts(p), idf) for p in pieces(table.column("text"), 1 << 20)])
@@ -138,7 +139,7 @@ def identify_language(docs: DataFrame, model: Centroids) -> DataFrame:
     """Language of every text: ``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 to 1), ``accepted``.
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text
-    when nothing was learned. ``accepted`` is false where the text is unlike any learned
+    when nothing was learned. Of equally near centroids the one of the first language counts. ``accepted`` is false where the text is unlike any learned
     language; ``lang_pred`` then still names the nearest.
     """
 

@@ -30,6 +30,22 @@ def test_finds_changed_questions(spark):
     assert [i for i, _ in rows_by_id(clean, "lang")] == [3, 4, 5, 6, 7, 8]
 
 
+def test_short_questions(spark):
+    asked = {1: "How many apples does Anna have left?", 2: "Is it 3 or 4?", 3: "Why?", 4: "12 13 14 15 16 17 18 19 20"}
+    texts = {
+        1: "So: How many apples does Anna have left? Three.", 2: "So: How many apples does Bob have left? Three.", 3: "Tell me, is it 3 or 4? Four.",
+        4: "Tell me, is it 5 or 6? Five.", 5: "Why? How many apples?", 6: "20 21 22 23 24 25 26 27 28", 7: "so 12 13 14 15 16 17 18 19 20",
+    }
+    benchmark = spark.createDataFrame(list(asked.items()), "item_id long, text string")
+    assert rows_by_id(benchmark_leaks(documents(spark, texts), benchmark), "item_id") == [(1, 1), (2, 1), (3, 2), (7, 4)]
+
+
+def test_repeated_ids(spark):
+    docs = documents(spark, [(1, QUESTION), (1, "clean"), (None, QUESTION), (None, "clean")])
+    benchmark = spark.createDataFrame([(5, QUESTION)], "item_id long, text string")
+    assert rows_by_id(without_leaks(docs, benchmark), "text") == [(None, "clean"), (1, "clean")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_leaks(documents(spark, {1: QUESTION}), none).count() == 0

@@ -43,6 +43,14 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {r["doc_id"] for r in kept.collect()} == {c for c, _ in got.values()}
 
 
+def test_repeated_ids_keep_every_text(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "other words that stand here alone"), (3, "g h i j k"), (3, "g h i j k"), (3, "a b c d e f"), (None, "g h i j k"), (4, None), (4, None)]
+    kept = jaccard.one_of_each_group(documents(spark, rows, row="mine"))
+    assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())) == [
+        (0, "g h i j k"), (1, "a b c d e f"), (2, "other words that stand here alone"), (3, "g h i j k"), (4, "")
+    ]
+
+
 def test_odd_tables(spark):
     assert jaccard.similar_documents(documents(spark, {})).count() == 0
     rows = jaccard.similar_documents(documents(spark, [(None, "a b"), (1, "a b"), (1, "a b"), (2, "c")])).collect()
