@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedflow.llm.buffers import BYTE_CODES, MASK, Piece, anchors, pieces, prefix_sums, span_hash, words
 from deedflow.llm.documents import keyed, read_documents, text_bytes, unpacked, utf8_sha256, with_row
 from deedflow.llm.filters import log2_bits_for, seen_again, suspected
-from deedflow.llm.ranges import FOUND, found_ranges, ranges_per_text, read_ranges
+from deedflow.llm.ranges import FOUND, found_ranges, read_ranges, tasks_for, with_ranges
 
 WINDOW = 50
 #: Windows that a task holds before it sends them on; about 100 MB.
@@ -102,10 +103,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     joined by one space), ``n_words``, ``n_removed``.
     """
     rows = keyed(docs)
-    spark = docs.sparkSession
     length = (window + 1) // 2
-    log2_bits = log2_bits_for(text_bytes(docs) / 70)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = text_bytes(docs)
+    log2_bits, buckets = log2_bits_for(size / 70), tasks_for(size)
 
     def fingerprints(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for piece in pieces(batch.column("text")):
@@ -174,11 +174,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield from found_ranges(doc_ids, text_keys, starts, starts + window, buckets)
 
     found = known.mapInArrow(locate, SENT).repartition(buckets, "bucket").mapInArrow(judge, FOUND)
-    return cut_passages(rows, ranges_per_text(found, buckets))
+    return cut_passages(with_ranges(rows, found, buckets), with_row(rows, "kept string, n_words long, n_removed long"))
 
 
-def cut_passages(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Take ranges of words out of the texts."""
+def cut_passages(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Take each row's ranges of words out of its text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,8 +198,7 @@ def cut_passages(rows: DataFrame, ranges: DataFrame) -> DataFrame:
                 ["doc_id", "row", "kept", "n_words", "n_removed"],
             )
 
-    joined = rows.join(ranges, ["doc_id", "text_key"], "left").select("doc_id", "row", "text", "ranges")
-    return joined.mapInArrow(cut, with_row(rows, "kept string, n_words long, n_removed long"))
+    return rows.mapInArrow(cut, schema)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

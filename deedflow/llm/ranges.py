@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame
 
 from deedflow.llm.buffers import mix
 
+#: Bytes of text for each receiving task, up to MAX_TASKS of them; still larger tables give each task more.
+TASK_BYTES, MAX_TASKS = 16 << 20, 100_000
 FOUND = "target int, doc_ids binary, text_keys binary, ranges binary"
 
 
+def tasks_for(size: int) -> int:
+    """Receiving tasks for texts of ``size`` bytes; they grow in number with the texts, not in size."""
+    return min(8 + size // TASK_BYTES, MAX_TASKS)
+
+
 def found_ranges(doc_ids: np.ndarray, text_keys: np.ndarray, start: np.ndarray, end: np.ndarray, targets: int) -> Iterator[pa.RecordBatch]:
     """Rows of FOUND for ranges ``[start, end)`` of the texts that ``doc_ids`` and ``text_keys`` name."""
     target = (mix(doc_ids.view(np.uint64)) >> np.uint64(20)).astype(np.int64) % targets
@@ -63,6 +70,14 @@ def ranges_per_text(found: DataFrame, targets: int) -> DataFrame:
     return found.repartition(targets, "target").mapInArrow(assemble, "doc_id long, text_key long, ranges binary")
 
 
+def with_ranges(rows: DataFrame, found: DataFrame, targets: int) -> DataFrame:
+    """``doc_id``, ``row`` and ``text`` of every row of ``keyed`` with the ``ranges`` found for it, null for none.
+
+    A plain join, so that adaptive execution can split the partition of a row that is repeated very often.
+    """
+    return rows.join(ranges_per_text(found, targets), ["doc_id", "text_key"], "left").select("doc_id", "row", "text", "ranges")
+
+
 def read_ranges(blob: bytes | None) -> list[list[int]]:
     """The ranges of one text; none for null."""
     return np.frombuffer(blob or b"", np.int32).reshape(-1, 2).tolist()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from deedflow.llm.buffers import BASE, BYTE_CODES, MASK, Piece, anchors, mix, pieces, prefix_sums, span_hash
 from deedflow.llm.documents import keyed, read_documents, text_bytes, with_row
 from deedflow.llm.filters import log2_bits_for, seen_again, suspected
-from deedflow.llm.ranges import FOUND, found_ranges, ranges_per_text, read_ranges
+from deedflow.llm.ranges import FOUND, found_ranges, read_ranges, tasks_for, with_ranges
 
 LENGTH = 100
 #: Length of the representative strings; a repeated string has LENGTH - SHORT + 1 of them to choose from.
@@ -177,8 +177,8 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     cut characters), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes).
     """
     rows = keyed(docs)
-    log2_bits = log2_bits_for(text_bytes(docs) / 39)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = text_bytes(docs)
+    log2_bits, buckets = log2_bits_for(size / 39), tasks_for(size)
     known = rows.where(F.col("doc_id").isNotNull()).select("doc_id", "text_key", "text")
     twice = seen_again(known.select("text"), lambda batch: (representatives(p)[1] for p in pieces(batch.column("text"))), log2_bits)
 
@@ -282,8 +282,7 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
                 ["doc_id", "row", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    joined = rows.join(ranges_per_text(found, buckets), ["doc_id", "text_key"], "left").select("doc_id", "row", "text", "ranges")
-    return joined.mapInArrow(cut, with_row(rows, "kept binary, n_bytes long, n_removed long, n_spans long"))
+    return with_ranges(rows, found, buckets).mapInArrow(cut, with_row(rows, "kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
 def repeated_byte_report(spark: SparkSession, folder: str) -> DataFrame:
