@@ -24,6 +24,7 @@ from deedflow.rules import DEFAULT_HOST, FIRST_EXPORT_YEAR, LAST_EXPORT_YEAR
 from deedflow.schema import SALE_FIELDS, SHEET_LINEAGE, STAGED_LINEAGE
 from deedflow.sources.csv_io import WRITE_OPTIONS, read_csv_positional, rows_differing, write_csv
 from deedflow.sources.landing import land
+from deedflow.sources.versions import publish
 from deedflow.sources.workbooks import decode_workbooks, sheet_rows_of
 
 log = logging.getLogger("deedflow")
@@ -67,8 +68,8 @@ def strict_clean_full(raw: DataFrame, out_dir: str, lineage: Sequence[str] = STA
     """Full preset that tolerates no failed conversion.
 
     Returns one row per column with values that do not convert. Only when there is
-    none is the cleaned table written to ``out_dir``, replacing the one published there;
-    otherwise that table stays as it was.
+    none is the cleaned table published under ``out_dir`` as its next version; otherwise,
+    and if the run dies while writing, readers keep the version they had (``read_published``).
     """
     # At most one row per converted column.
     report = conversion_failures(raw, lineage)
@@ -76,7 +77,7 @@ def strict_clean_full(raw: DataFrame, out_dir: str, lineage: Sequence[str] = STA
     for r in failures:
         log.warning("strict_clean_full: %d values of %s do not convert; nothing is published", r["failures"], r["column_name"])
     if not failures:
-        write_cleaned(clean_full(raw, lineage), out_dir, "strict_clean_full")
+        publish(clean_full(raw, lineage), out_dir)
     return raw.sparkSession.createDataFrame(failures, report.schema)
 
 

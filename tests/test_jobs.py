@@ -16,6 +16,7 @@ from deedflow.plans import jobs as J
 from deedflow.plans.presets import clean_market
 from deedflow.schema import SALE_FIELDS
 from deedflow.sources.landing import land
+from deedflow.sources.versions import read_published
 
 from sale_tables import assert_same_rows, duck, folder, rows_of_spark
 from test_rules import sale_rows
@@ -66,7 +67,14 @@ def test_strict_cleaning_keeps_published_table(spark):
     bad = [*good, {"sale_price": "$5"}, {"sale_price": "$4", "sale_date": "TBD"}]
     failed = [tuple(r)[:2] + (r.first_value,) for r in J.strict_clean_full(sale_rows(spark, bad), out).collect()]
     assert sorted(failed) == [("sale_date", 1, "TBD"), ("sale_price", 2, "$5")]
-    assert spark.read.option("header", True).csv(out).count() == 2
+    assert read_published(spark, out).count() == 2
+    # A run that dies on a value that cannot be read, with an error made up for the test.
+    dying = sale_rows(spark, good).withColumn("address", F.expr("if(address = '1 MAIN STREET', raise_error('made up for the test'), address)"))
+    with pytest.raises(Exception, match="made up for the test"):
+        J.strict_clean_full(dying, out)
+    assert read_published(spark, out).count() == 2
+    assert J.strict_clean_full(sale_rows(spark, good[:1]), out).count() == 0
+    assert read_published(spark, out).count() == 1
 
 
 def test_where_to_buy_matches_sql(spark):
