@@ -18,7 +18,7 @@ from deedflow.operators import links as L
 from deedflow.operators import reports as R
 from deedflow.operators import sheets as S
 from deedflow.operators import trends as T
-from deedflow.operators import misspellings, neighborhood_codes, price_index, settled_facts
+from deedflow.operators import misspellings, neighborhood_codes, price_estimates, price_index, settled_facts
 from deedflow.plans import jobs as J
 from deedflow.plans.presets import clean_full as _clean_full
 from deedflow.plans.presets import clean_market as _clean_market
@@ -648,6 +648,11 @@ def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
     return price_index.repeat_sales_index(_market(spark, folder))
 
 
+def estimate_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every market sale of the latest year with the price that earlier sales suggest."""
+    return price_estimates.estimate_prices(_market(spark, folder))
+
+
 def settle_lot_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Year built and postal code of every lot, settled by the files that are mostly right."""
     return settled_facts.settle_lot_facts(_full(spark, folder))
