@@ -124,7 +124,7 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame) -> QualityModel:
-    """Learn from the texts alone: votes over all of them, the scorer from a sample drawn by a hash of the text."""
+    """Learn from the texts alone: votes over all of them, the scorer from a sample drawn by a hash of id and text."""
 
     def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for piece in pieces(batch.column("text")):
@@ -140,8 +140,9 @@ def fit_quality(docs: DataFrame) -> QualityModel:
                 x = hashed_features(piece, found)
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), pa.array(probability[vote_patterns(found)])], ["x", "y"])
 
-    draw = F.pmod(F.xxhash64("text", F.lit("quality")), F.lit(1 << 30)) / (1 << 30)
-    sample = docs.select("text").where(draw < SAMPLE / max(int(texts.sum()), 1)).mapInArrow(features, "x binary, y double").toPandas()
+    # Copies of a text have ids of their own, so they are drawn apart and the sample stays bounded.
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("quality")), F.lit(1 << 30)) / (1 << 30)
+    sample = docs.where(draw < SAMPLE / max(int(texts.sum()), 1)).select("text").mapInArrow(features, "x binary, y double").toPandas()
     if not len(sample):
         return QualityModel(np.zeros(FEATURES + 1, np.float32))
     x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(-1, FEATURES)
