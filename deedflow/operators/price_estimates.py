@@ -14,7 +14,7 @@ median of the last earlier year.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from deedflow.workspace import ensure_checkpoint_dir
 SLOTS = 4096
 #: Cells of one set of sums: the pairs of slots, then the slots.
 CELLS = SLOTS**2 + SLOTS
+#: Slots that the driver solves at a time; a divisor of their number.
+BLOCK = 512
 #: Sales of average price that every trait may be taken to have had besides its own.
 RIDGES = (10.0, 300.0, 10000.0, 300000.0)
 #: Steps to which log prices are rounded, per unit: a thousandth of the price.
@@ -72,8 +74,8 @@ def slot_matrix(slots: pa.Array) -> np.ndarray:
 def slot_sums(sales: DataFrame) -> DataFrame:
     """From ``slots``, ``log_price`` (in steps) and ``last`` (0 or 1), ``total`` per ``cell``.
 
-    Cell ``a * SLOTS + b`` counts the sales with slots a and b; those from ``SLOTS ** 2`` on
-    hold the summed log prices of each slot. Sales with ``last`` 1 have a set of cells of their own, after the others.
+    Cell ``a * SLOTS + b``, where a is at most b, counts the sales with slots a and b; those from
+    ``SLOTS ** 2`` on hold the summed log prices of each slot. Sales with ``last`` 1 have a set of cells of their own, after the others.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +83,8 @@ def slot_sums(sales: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             slots, part = slot_matrix(batch.column("slots")), CELLS * batch.column("last").to_numpy().astype(np.int64)
-            pairs, counts = np.unique(part[:, None, None] + slots[:, :, None] * SLOTS + slots[:, None, :], return_counts=True)
+            first, second = slots[:, :, None], slots[:, None, :]
+            pairs, counts = np.unique((part[:, None, None] + first * SLOTS + second)[first <= second], return_counts=True)
             own, which = np.unique(part[:, None] + SLOTS**2 + slots, return_inverse=True)
             # Sums of one batch are whole numbers that a double holds exactly.
             sums = np.bincount(which.reshape(-1), np.repeat(batch.column("log_price").to_numpy(), slots.shape[1])).astype(np.int64)
@@ -90,34 +93,88 @@ def slot_sums(sales: DataFrame) -> DataFrame:
     return sales.select("slots", "log_price", "last").mapInArrow(add, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total"))
 
 
+def sums_in_batches(sums: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cells and totals of ``slot_sums``, of which the driver holds one partition at a time."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.column(c).to_numpy().tobytes()]) for c in ("cell", "total")], ["cells", "totals"])
+
+    for row in sums.select("cell", "total").mapInArrow(pack, "cells binary, totals binary").toLocalIterator():
+        yield np.frombuffer(row["cells"], np.int64), np.frombuffer(row["totals"], np.int64)
+
+
+def add_pairs(rows: list[np.ndarray], pairs: np.ndarray, counts: np.ndarray) -> None:
+    """Add counts of pairs of slots to a matrix kept as blocks of rows, each from its diagonal on."""
+    a, b = np.divmod(pairs, SLOTS)
+    for i in np.unique(a // BLOCK):
+        here = a // BLOCK == i
+        rows[i][a[here] - i * BLOCK, b[here] - i * BLOCK] += counts[here]
+
+
+def solve_ridge(rows: list[np.ndarray], right: np.ndarray, ridge: float) -> np.ndarray:
+    """Solution of the symmetric system with ``ridge`` added to its diagonal, by Cholesky's method on the blocks."""
+    rows, found = [r.copy() for r in rows], right.copy()
+    for i, row in enumerate(rows):
+        row[:, :BLOCK] += ridge * np.eye(BLOCK)
+        # Only the upper half of a diagonal block is filled, and only the lower half is read.
+        lower = np.linalg.cholesky(row[:, :BLOCK].T)
+        row[:, :BLOCK], row[:, BLOCK:] = lower.T, np.linalg.solve(lower, row[:, BLOCK:])
+        own, after = slice(i * BLOCK, (i + 1) * BLOCK), slice((i + 1) * BLOCK, None)
+        found[own] = np.linalg.solve(lower, found[own])
+        found[after] -= found[own] @ row[:, BLOCK:]
+        for k, later in enumerate(rows[i + 1 :], 1):
+            later -= row[:, k * BLOCK : (k + 1) * BLOCK].T @ row[:, k * BLOCK :]
+    for i, row in reversed(list(enumerate(rows))):
+        own, after = slice(i * BLOCK, (i + 1) * BLOCK), slice((i + 1) * BLOCK, None)
+        found[own] = np.linalg.solve(row[:, :BLOCK], found[own] - row[:, BLOCK:] @ found[after])
+    return found
+
+
 def fit_slots(cells: np.ndarray, totals: np.ndarray, ridges: Sequence[float] = RIDGES) -> tuple[float, np.ndarray]:
+    """``fit_batches`` of sums that are at hand."""
+    return fit_batches(lambda: [(cells, totals)], ridges)
+
+
+def fit_batches(batches: Callable[[], Iterable[tuple[np.ndarray, np.ndarray]]], ridges: Sequence[float] = RIDGES) -> tuple[float, np.ndarray]:
     """Mean log price in steps, and what each slot adds to it.
 
     The penalty is the one with which the years before best predict the differences within the
     last one; without either of them it is the strongest. The fit then takes all years.
+    ``batches`` gives the sums anew at each call. One half of one matrix of slots is kept, to
+    which the last year is added once the earlier ones are solved.
     """
-    sums = np.zeros(2 * CELLS)
-    sums[cells] = totals
-    parts = [(part[: SLOTS**2].reshape(SLOTS, SLOTS), part[SLOTS**2 :]) for part in sums.reshape(2, CELLS)]
-    used = np.flatnonzero(sum(together.diagonal() for together, _ in parts))
-    before, last = ((together[np.ix_(used, used)], prices[used]) for together, prices in parts)
-
-    def solve(together: np.ndarray, prices: np.ndarray, ridge: float) -> tuple[float, np.ndarray]:
-        mean = prices[0] / together[0, 0]
-        return mean, np.linalg.solve(together + ridge * np.eye(len(used)), prices - mean * together[0])
-
-    def variance(ridge: float) -> float:
+    rows = [np.zeros((BLOCK, SLOTS - start)) for start in range(0, SLOTS, BLOCK)]
+    # Sales and summed log prices of each slot, before and in the last year.
+    sales, prices = np.zeros((2, SLOTS)), np.zeros((2, SLOTS))
+    for cells, totals in batches():
+        part, cell = np.divmod(cells, CELLS)
+        with_all, own, pair = cell < SLOTS, cell >= SLOTS**2, (cell < SLOTS**2) & (part == 0)
+        sales[part[with_all], cell[with_all]] = totals[with_all]
+        prices[part[own], cell[own] - SLOTS**2] = totals[own]
+        add_pairs(rows, cell[pair], totals[pair])
+
+    def solve(sales: np.ndarray, prices: np.ndarray, ridge: float) -> tuple[float, np.ndarray]:
+        mean = prices[0] / sales[0]
+        return float(mean), solve_ridge(rows, prices - mean * sales, ridge)
+
+    both_known = sales[:, 0].all()
+    tried = [solve(sales[0], prices[0], ridge) for ridge in ridges] if both_known else []
+    squares = np.zeros(len(tried))
+    for cells, totals in batches():
+        pair = (cells >= CELLS) & (cells < CELLS + SLOTS**2)
+        pairs, counts = cells[pair] - CELLS, totals[pair]
+        a, b = np.divmod(pairs, SLOTS)
+        squares += [(weights[a] * weights[b]) @ (counts * np.where(a < b, 2, 1)) for _, weights in tried]
+        add_pairs(rows, pairs, counts)
+
+    def variance(i: int) -> float:
         """Variance of the last year's errors, less that of its prices."""
-        mean, weights = solve(*before, ridge)
-        together, prices = last
-        n, off, level = together[0, 0], prices - mean * together[0], weights @ together[0]
-        return (weights @ together @ weights - 2 * weights @ off) / n - (level**2 - 2 * level * off[0]) / n**2
+        mean, weights = tried[i]
+        n, off, level = sales[1, 0], prices[1] - mean * sales[1], weights @ sales[1]
+        return (squares[i] - 2 * weights @ off) / n - (level**2 - 2 * level * off[0]) / n**2
 
-    both_known = before[0][0, 0] > 0 and last[0][0, 0] > 0
-    mean, found = solve(before[0] + last[0], before[1] + last[1], min(ridges, key=variance) if both_known else max(ridges))
-    weights = np.zeros(SLOTS)
-    weights[used] = found
-    return float(mean), weights
+    return solve(sales.sum(0), prices.sum(0), ridges[min(range(len(ridges)), key=variance)] if both_known else max(ridges))
 
 
 def with_estimates(sales: DataFrame, mean: float, weights: np.ndarray) -> DataFrame:
@@ -158,8 +215,8 @@ def estimate_prices(market: DataFrame, year: int = LAST_EXPORT_YEAR) -> DataFram
     if earlier.isEmpty():
         return wanted.select("source_file", "line_no", "sale_price", F.lit(None).cast("double").alias("estimate"))
     low, high = quantiles(earlier, F.col("log_price"), (TAIL, 1 - TAIL))
-    sums = slot_sums(earlier.withColumn("log_price", F.greatest(F.least("log_price", F.lit(high)), F.lit(low)))).toPandas()
-    mean, weights = fit_slots(sums["cell"].to_numpy(), sums["total"].to_numpy())
+    sums = slot_sums(earlier.withColumn("log_price", F.greatest(F.least("log_price", F.lit(high)), F.lit(low)))).checkpoint()
+    mean, weights = fit_batches(lambda: sums_in_batches(sums))
     recent = earlier.where("last = 1")
     known = with_estimates((earlier if recent.isEmpty() else recent).select("slots", "log_price"), mean, weights)
     (shift,) = quantiles(known, F.round(F.col("log_price") - F.col("log_estimate")), (0.5,))

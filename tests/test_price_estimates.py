@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import random
 import statistics
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import deedflow.entrypoints as jobs
-from deedflow.operators.price_estimates import RIDGES, estimate_prices, fit_slots, slot_sums
+from deedflow.operators.price_estimates import CELLS, RIDGES, SLOTS, estimate_prices, fit_batches, fit_slots, slot_sums
 from deedflow.plans.presets import clean_market, exported_years
 
 from sale_tables import folder
@@ -45,6 +46,23 @@ def test_fit_equals_direct_solution(spark):
     assert np.allclose(weights[:12], w, atol=1e-6) and not weights[12:].any()
 
 
+def test_fit_of_every_slot_stays_small(spark):
+    """Sums in which all slots occur: numpy holds little more than two halves of their matrix."""
+    slots = np.arange(SLOTS)
+    a, b = np.triu_indices(SLOTS)
+    near = (a == 0) | (a == b) | (b == a + 1)
+    pairs, counts = (a * SLOTS + b)[near], np.where(a == b, 50, 1)[near]
+    counts[0] = 100 * SLOTS
+    sums = [(part * CELLS + np.append(pairs, SLOTS**2 + slots), np.append(counts, 12000 * np.where(slots, 1, 100 * SLOTS) + slots)) for part in (0, 1)]
+    del a, b, near
+    tracemalloc.start()
+    _, weights = fit_batches(lambda: sums)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.all()
+    assert peak < 2 * SLOTS**2 * 8
+
+
 def test_known_prices_are_found(spark):
     """Made-up sales whose price follows from place and size, some of them with absurd prices."""
     market = clean_market(spark.read.parquet(f"{folder('sf0.001')}/sale_records.parquet"))
