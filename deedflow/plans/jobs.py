@@ -26,6 +26,7 @@ from deedflow.sources.csv_io import WRITE_OPTIONS, read_csv_positional, rows_dif
 from deedflow.sources.landing import land
 from deedflow.sources.versions import publish
 from deedflow.sources.workbooks import decode_workbooks, sheet_rows_of
+from deedflow.workspace import stored
 
 log = logging.getLogger("deedflow")
 
@@ -54,8 +55,11 @@ def write_cleaned(cleaned: DataFrame, out_dir: str, name: str) -> int:
 
 
 def clean_full_job(raw: DataFrame, out_dir: str, lineage: Sequence[str] = STAGED_LINEAGE) -> DataFrame:
-    """Full preset: clean, write headed CSV to ``out_dir``, report shape and category counts."""
-    cleaned = clean_full(raw, lineage)
+    """Full preset: clean, write headed CSV to ``out_dir``, report shape and category counts.
+
+    The lines are cleaned once; the returned table is a stored copy, as CSV does not tell empty text from null.
+    """
+    cleaned = stored(clean_full(raw, lineage), "cleaned")
     rows = write_cleaned(cleaned, out_dir, "clean_full")
     card = cardinality_report(raw).where((F.col("preset") == "full") & (F.col("column_name") == "building_class_category"))
     for r in card.collect():
