@@ -23,6 +23,8 @@ WRITE_OPTIONS = {
     "nullValue": "",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    # One task reads a whole file, since values may hold newlines; about 100 MB of sale lines.
+    "maxRecordsPerFile": "500000",
 }
 
 READ_OPTIONS = {
