@@ -2,8 +2,8 @@
 
 The model holds every sequence of four characters that occurs in ordinary texts, so it
 grows with the corpus and its scripts. Ordinary are the texts in the middle half of their
-language by a first model, which is fitted to a sample and once more to the middle half of
-that; otherwise common junk would teach the model to expect it. Spark counts the sequences,
+language by a first model, which is fitted to all texts and once more to the middle half of
+them; otherwise common junk would teach the model to expect it. Spark counts the sequences,
 and the model is looked up in sorted arrays of their hashes.
 
 Every text is measured by a model of the other half of the texts, where it has no copy of
@@ -31,8 +31,6 @@ ORDER = 4
 SPREADS = 8.0
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50
-#: The first model is fitted to about this many texts over all languages, none with more characters than this.
-SAMPLE, SAMPLE_CHARS = 5000, 20_000
 
 
 def characters(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -183,32 +181,36 @@ class Ordinary:
         return (scores >= low) & (scores <= high)
 
 
+def middle_scores(texts: DataFrame, models: list[SequenceModel]) -> dict[str | None, tuple[float, float]]:
+    """Quartiles of every language's scores by ``models``, over all texts that pass the base rules."""
+    shared = texts.sparkSession.sparkContext.broadcast([m.parts() for m in models])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = [SequenceModel(*m) for m in shared.value]
+        for batch in batches:
+            for piece in pieces(batch.column("text")):
+                part = batch.slice(piece.first, piece.rows)
+                scores = surprise(piece, sequences(piece), part.column("half").to_numpy(), models)
+                sound = ~fails_base(text_figures(piece)) & ~np.isnan(scores)
+                yield pa.RecordBatch.from_arrays([part.column("lang").filter(pa.array(sound)), pa.array(scores[sound])], ["lang", "surprise"])
+
+    quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10_000)
+    return {r["lang"]: tuple(r["q"]) for r in texts.mapInArrow(score, "lang string, surprise double").groupBy("lang").agg(quartiles.alias("q")).collect()}
+
+
 def find_ordinary(texts: DataFrame) -> Ordinary:
-    """Learn from a sample of rows with ``doc_id``, ``lang``, ``text`` and ``half`` which texts are ordinary."""
-    sizes = texts.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("texts"))
-    share = SAMPLE / max(sizes.count(), 1)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("ordinary")), F.lit(1 << 30)) / (1 << 30)
-    sample = (
-        texts.join(F.broadcast(sizes), F.col("lang").eqNullSafe(F.col("of"))).where((draw < share / F.col("texts")) & (F.char_length("text") <= SAMPLE_CHARS))
-        .select("lang", "half", "text").toArrow()
-    )
-    languages, half = np.array([*sample["lang"].to_pylist(), None], object)[:-1], sample["half"].to_numpy()
-    held = [(p, slice(p.first, p.first + p.rows), sequences(p)) for p in pieces(sample["text"])]
-    sound = np.concatenate([np.zeros(0, bool), *(~fails_base(text_figures(p)) for p, _, _ in held)])
-    used, result = sound, Ordinary([], {})
+    """Learn from all rows with ``lang``, ``text`` and ``half`` which texts are ordinary."""
+    result = None
     for _ in range(2):
-        models = fit_halves(t for _, at, found in held for t in tallies(found, half[at], used[at]))
-        scores = np.concatenate([np.zeros(0), *(surprise(p, found, half[at], models) for p, at, found in held)])
-        own = {x: scores[sound & np.array([y == x for y in languages], bool)] for x in set(languages)}
-        result = Ordinary(models, {x: tuple(np.quantile(s, [0.25, 0.75])) for x, s in own.items() if len(s)})
-        used = sound & result.holds(scores, list(languages))
+        models = count_sequences(texts, result)
+        result = Ordinary(models, middle_scores(texts, models))
     return result
 
 
-def count_sequences(texts: DataFrame, ordinary: Ordinary) -> list[SequenceModel]:
-    """Models of either half from all sequences of all ordinary texts."""
-    shared = texts.sparkSession.sparkContext.broadcast([m.parts() for m in ordinary.models])
-    first = Ordinary([], ordinary.middle)
+def count_sequences(texts: DataFrame, ordinary: Ordinary | None) -> list[SequenceModel]:
+    """Models of either half from all sequences of all ordinary texts, or of all that pass the base rules."""
+    shared = texts.sparkSession.sparkContext.broadcast([m.parts() for m in ordinary.models] if ordinary else [])
+    first = Ordinary([], ordinary.middle) if ordinary else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = [SequenceModel(*m) for m in shared.value]
@@ -216,8 +218,9 @@ def count_sequences(texts: DataFrame, ordinary: Ordinary) -> list[SequenceModel]
             for piece in pieces(batch.column("text")):
                 part = batch.slice(piece.first, piece.rows)
                 half, found = part.column("half").to_numpy(), sequences(piece)
-                scores = surprise(piece, found, half, models)
-                used = first.holds(scores, part.column("lang").to_pylist()) & ~fails_base(text_figures(piece))
+                used = ~fails_base(text_figures(piece))
+                if first:
+                    used &= first.holds(surprise(piece, found, half, models), part.column("lang").to_pylist())
                 for of, grams, n in tallies(found, half, used):
                     wide = grams.astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
