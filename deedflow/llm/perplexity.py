@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from deedflow.llm.buffers import BASE, Piece, mix, pieces
 from deedflow.llm.documents import read_documents
-from deedflow.llm.text_figures import text_figures
+from deedflow.llm.text_figures import text_figures, word_figures
 from deedflow.workspace import ensure_checkpoint_dir
 
 ORDER = 4
@@ -31,6 +31,8 @@ ORDER = 4
 SPREADS = 8.0
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50
+#: Entries of the largest table by which sequences are numbered; more are sorted.
+MAX_TABLE = 1 << 24
 
 
 def characters(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -38,13 +40,13 @@ def characters(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     data = piece.data
     lead = (data & 0xC0) != 0x80
     lead[piece.offsets[:-1][np.diff(piece.offsets) > 0]] = True
-    start = np.flatnonzero(lead)
-    size = np.diff(np.append(start, len(data)))
-    codes = data[start].astype(np.uint32)
-    for k in (1, 2, 3):
-        longer = np.flatnonzero(size > k)
-        codes[longer] = (codes[longer] << np.uint32(8)) | data[start[longer] + k]
-    return codes, np.repeat(np.arange(piece.rows), np.diff(np.searchsorted(start, piece.offsets)))
+    codes, more = data[lead].astype(np.uint32), np.flatnonzero(~lead)
+    of = more - np.arange(1, len(more) + 1)
+    step = np.arange(len(of)) - np.searchsorted(of, of)
+    for k in range(3):
+        longer = np.flatnonzero(step == k)
+        codes[of[longer]] = (codes[of[longer]] << np.uint32(8)) | data[more[longer]]
+    return codes, np.repeat(np.arange(piece.rows), np.diff(piece.offsets - np.searchsorted(more, piece.offsets)))
 
 
 def hashes(grams: np.ndarray) -> np.ndarray:
@@ -64,13 +66,39 @@ class Sequences:
     row: np.ndarray
 
 
+def numbered(keys: np.ndarray, size: int) -> tuple[np.ndarray, int]:
+    """Numbers from 0 on for the distinct ones of ``keys``, which are below ``size``, and how many there are."""
+    if size > MAX_TABLE:
+        found, which = np.unique(keys, return_inverse=True)
+        return which, len(found)
+    seen = np.zeros(size, bool)
+    seen[keys] = True
+    found = np.flatnonzero(seen)
+    number = np.empty(size, np.int32)
+    number[found] = np.arange(len(found))
+    return number[keys].astype(np.int64), len(found)
+
+
 def sequences(piece: Piece) -> Sequences:
     codes, row = characters(piece)
     n = max(len(codes) - ORDER + 1, 0)
     inside = np.flatnonzero(row[:n] == row[len(row) - n :])
-    grams = np.stack([codes[inside + i] for i in range(ORDER)])
-    _, first, which = np.unique(hashes(grams), return_index=True, return_inverse=True)
-    return Sequences(grams[:, first], which, row[inside])
+    # Numbering sequences by tables takes a fraction of the time of sorting them.
+    most = int(codes.max(initial=0))
+    if most >= MAX_TABLE:
+        upper, count = numbered(codes >> np.uint32(16), (most >> 16) + 1)
+        chars, kinds = numbered(upper << 16 | codes & np.uint32(0xFFFF), count << 16)
+    else:
+        chars, kinds = numbered(codes, most + 1)
+    which, count = chars, kinds
+    for i in range(1, ORDER):
+        if count * kinds > MAX_TABLE >> 3:
+            which, count = numbered(which, count)
+        which, count = which[: len(codes) - i] * kinds + chars[i:], count * kinds
+    which, count = numbered(which[inside], count)
+    place = np.empty(count, np.int64)
+    place[which] = inside
+    return Sequences(np.stack([codes[place + i] for i in range(ORDER)]), which, row[inside])
 
 
 @dataclass
@@ -140,9 +168,10 @@ def fit_sequences(grams: np.ndarray, counts: np.ndarray) -> SequenceModel:
 
 def surprise(piece: Piece, found: Sequences, half: np.ndarray, models: list[SequenceModel]) -> np.ndarray:
     """Mean negative log-probability per character of every row by the model of the other half; NaN for rows without a sequence."""
-    logs = np.stack([m.log_probability(found.grams) for m in models])
-    n = np.bincount(found.row, minlength=piece.rows)
-    total = np.bincount(found.row, logs[1 - half[found.row], found.which], piece.rows)
+    logs = np.concatenate([m.log_probability(found.grams) for m in models])
+    n = np.diff(np.searchsorted(found.row, np.arange(piece.rows + 1)))
+    other = (1 - half.astype(np.int64)) * found.grams.shape[1]
+    total = np.bincount(found.row, logs[np.repeat(other, n) + found.which], piece.rows)
     return np.where(n > 0, -total / np.maximum(n, 1), np.nan)
 
 
@@ -153,8 +182,12 @@ def fails_base(figures: dict[str, np.ndarray]) -> np.ndarray:
 
 def tallies(found: Sequences, half: np.ndarray, used: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For either half, the distinct sequences of the used rows and their counts."""
+    size = found.grams.shape[1]
+    # Rows that are not used are counted behind those of both halves.
+    group = np.where(used, half, 2).astype(np.int64) * size
+    counts = np.bincount(group[found.row] + found.which, minlength=3 * size).reshape(3, size)
     for part in (0, 1):
-        n = np.bincount(found.which[(used & (half == part))[found.row]], minlength=found.grams.shape[1])
+        n = counts[part]
         yield part, found.grams[:, n > 0], n[n > 0]
 
 
@@ -191,7 +224,7 @@ def middle_scores(texts: DataFrame, models: list[SequenceModel]) -> dict[str | N
             for piece in pieces(batch.column("text")):
                 part = batch.slice(piece.first, piece.rows)
                 scores = surprise(piece, sequences(piece), part.column("half").to_numpy(), models)
-                sound = ~fails_base(text_figures(piece)) & ~np.isnan(scores)
+                sound = ~fails_base(word_figures(piece)) & ~np.isnan(scores)
                 yield pa.RecordBatch.from_arrays([part.column("lang").filter(pa.array(sound)), pa.array(scores[sound])], ["lang", "surprise"])
 
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10_000)
@@ -217,10 +250,13 @@ def count_sequences(texts: DataFrame, ordinary: Ordinary | None) -> list[Sequenc
         for batch in batches:
             for piece in pieces(batch.column("text")):
                 part = batch.slice(piece.first, piece.rows)
-                half, found = part.column("half").to_numpy(), sequences(piece)
-                used = ~fails_base(text_figures(piece))
+                half, found, used = part.column("half").to_numpy(), sequences(piece), np.ones(piece.rows, bool)
                 if first:
-                    used &= first.holds(surprise(piece, found, half, models), part.column("lang").to_pylist())
+                    used = first.holds(surprise(piece, found, half, models), part.column("lang").to_pylist())
+                # Only these need to be held against the base rules.
+                chosen = np.flatnonzero(used)
+                for some in pieces(part.column("text").filter(pa.array(used))):
+                    used[chosen[some.first : some.first + some.rows]] = ~fails_base(word_figures(some))
                 for of, grams, n in tallies(found, half, used):
                     wide = grams.astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
@@ -258,7 +294,7 @@ def judge_quality(docs: DataFrame, spreads: float = SPREADS) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch.column("text")):
                 part = batch.slice(piece.first, piece.rows)
-                found = text_figures(piece)
+                found = text_figures(piece, every=False)
                 scores = surprise(piece, sequences(piece), part.column("half").to_numpy(), models)
                 yield pa.RecordBatch.from_arrays(
                     [
