@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.dates import sale_year
-from deedflow.operators.medians import grouped_median, join_on_keys
+from deedflow.operators.medians import grouped_median, join_on_keys, value_bucket
 from deedflow.operators.reports import sorted_positions
 from deedflow.plans.presets import MARKET_COLUMNS, exported_years
 from deedflow.rules import LAST_EXPORT_YEAR, MIN_PRICE
@@ -205,23 +205,52 @@ def price_bands(market: DataFrame, bands: tuple[float, ...] = PRICE_BANDS) -> Da
     )
 
 
+#: Of the price buckets of ``medians``: eight make a band about 9% wide.
+BUCKETS_PER_BAND = 8
+
+
 def price_against_comparables(market: DataFrame, months: int = 12) -> DataFrame:
     """Every exported market sale beside the median price of similar sales in the ``months`` before its month.
 
     Similar sales share borough, neighborhood and building class category; a sale without
     borough or neighborhood has none. All sales of a group and month share one figure.
-    So prices are counted per group and month first, and only those counts are
-    repeated for the later months that they bear on.
+    Prices are counted per group, month and narrow price band, and only these counts are
+    repeated for the later months that they bear on. They tell the one or two bands that
+    hold a month's middle ranks, of which alone the prices are looked up and ranked.
     """
-    keys = ["borough", "neighborhood", "building_class_category", "month"]
+    place = ["borough", "neighborhood", "building_class_category"]
+    keys = [*place, "month"]
     month = F.year("sale_date") * 12 + F.month("sale_date")
-    sales = exported_years(market).select("source_file", "line_no", "sale_price", *keys[:3], month.alias("month"))
-    placed = sales.where(F.col("borough").isNotNull() & F.col("neighborhood").isNotNull())
-    prices = placed.groupBy(*keys, "sale_price").agg(F.count(F.lit(1)).alias("n"))
-    later = F.explode(F.sequence(F.col("month") + 1, F.col("month") + months)).alias("month")
-    earlier = prices.select(*keys[:3], later, "sale_price", "n").join(prices.select(*keys).distinct(), on=keys, how="left_semi")
-    figures = grouped_median(
-        earlier, keys, "sale_price", alias="median_price", with_totals=True, count_alias="comparables", weight="n"
+    sales = exported_years(market).select("source_file", "line_no", "sale_price", *place, month.alias("month"))
+    placed = sales.where(" AND ".join(f"{c} IS NOT NULL" for c in (*keys, "sale_price")))
+    # The band is never null, so that both uses of the prices have the same plan and share its exchange.
+    band = F.coalesce(F.floor(value_bucket(F.col("sale_price")) / BUCKETS_PER_BAND), F.lit(0)).alias("band")
+    prices = placed.groupBy(*keys, "sale_price").agg(F.count(F.lit(1)).alias("n")).select(*keys, band, "sale_price", "n")
+    later = (
+        prices.groupBy(*keys, "band").agg(F.sum("n").alias("n"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months))))
+        .select(*place, (F.col("month") + F.col("step")).alias("month"), "band", F.when(F.col("step") > 0, F.col("n")).otherwise(0).alias("n"), (F.col("step") == 0).alias("sold"))
+    )
+    group = Window.partitionBy(*keys)
+    bands = (
+        later.groupBy(*keys, "band").agg(F.sum("n").alias("n"), F.max("sold").alias("sold"))
+        .withColumn("upto", F.sum("n").over(group.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns({"comparables": F.sum("n").over(group), "sold": F.max("sold").over(group), "before": F.col("upto") - F.col("n")})
+    )
+    lower, upper = F.floor((F.col("comparables") + 1) / 2), F.floor(F.col("comparables") / 2) + 1
+    middle = bands.where(F.col("sold") & (F.col("n") > 0) & (F.col("before") < upper) & (F.col("upto") >= lower))
+    found = (
+        middle.select(*place, F.col("month").alias("of"), "band", "before", "comparables", F.explode(F.sequence(F.col("month") - months, F.col("month") - 1)).alias("month"))
+        .join(prices, on=[*keys, "band"])
+        .groupBy(*place, "of", "band", "before", "comparables", "sale_price").agg(F.sum("n").alias("n"))
+        .withColumn("upto", F.col("before") + F.sum("n").over(Window.partitionBy(*place, "of", "band").orderBy("sale_price").rowsBetween(Window.unboundedPreceding, 0)))
+    )
+
+    def price_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("n") < rank) & (F.col("upto") >= rank), F.col("sale_price")))
+
+    figures = found.groupBy(*place, F.col("of").alias("month")).agg(
+        F.max("comparables").alias("comparables"), ((price_at(lower) + price_at(upper)) / 2).alias("median_price")
     )
     return sales.join(figures, on=keys, how="left").select(
         "source_file", "line_no", "sale_price",
