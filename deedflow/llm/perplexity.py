@@ -36,17 +36,17 @@ MAX_TABLE = 1 << 24
 
 
 def characters(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of a piece, each as its UTF-8 bytes in one number, and their rows."""
+    """The characters of a piece, each as its UTF-8 bytes in one number, and how many every row has."""
     data = piece.data
     lead = (data & 0xC0) != 0x80
     lead[piece.offsets[:-1][np.diff(piece.offsets) > 0]] = True
-    codes, more = data[lead].astype(np.uint32), np.flatnonzero(~lead)
+    codes, more = data[lead].astype(np.int64), np.flatnonzero(~lead)
     of = more - np.arange(1, len(more) + 1)
     step = np.arange(len(of)) - np.searchsorted(of, of)
     for k in range(3):
         longer = np.flatnonzero(step == k)
-        codes[of[longer]] = (codes[of[longer]] << np.uint32(8)) | data[more[longer]]
-    return codes, np.repeat(np.arange(piece.rows), np.diff(piece.offsets - np.searchsorted(more, piece.offsets)))
+        codes[of[longer]] = (codes[of[longer]] << 8) | data[more[longer]]
+    return codes, np.diff(piece.offsets - np.searchsorted(more, piece.offsets))
 
 
 def hashes(grams: np.ndarray) -> np.ndarray:
@@ -66,39 +66,50 @@ class Sequences:
     row: np.ndarray
 
 
-def numbered(keys: np.ndarray, size: int) -> tuple[np.ndarray, int]:
-    """Numbers from 0 on for the distinct ones of ``keys``, which are below ``size``, and how many there are."""
+def numbered(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from 0 on for the distinct ones of ``keys``, which are below ``size``, and the key of each number."""
     if size > MAX_TABLE:
         found, which = np.unique(keys, return_inverse=True)
-        return which, len(found)
+        return which, found
     seen = np.zeros(size, bool)
     seen[keys] = True
     found = np.flatnonzero(seen)
-    number = np.empty(size, np.int32)
+    number = np.empty(size, np.int64)
     number[found] = np.arange(len(found))
-    return number[keys].astype(np.int64), len(found)
+    return number[keys], found
 
 
 def sequences(piece: Piece) -> Sequences:
-    codes, row = characters(piece)
-    n = max(len(codes) - ORDER + 1, 0)
-    inside = np.flatnonzero(row[:n] == row[len(row) - n :])
+    codes, sizes = characters(piece)
     # Numbering sequences by tables takes a fraction of the time of sorting them.
     most = int(codes.max(initial=0))
     if most >= MAX_TABLE:
-        upper, count = numbered(codes >> np.uint32(16), (most >> 16) + 1)
-        chars, kinds = numbered(upper << 16 | codes & np.uint32(0xFFFF), count << 16)
+        upper, high = numbered(codes >> 16, (most >> 16) + 1)
+        chars, values = numbered(upper << 16 | codes & 0xFFFF, len(high) << 16)
+        values = high[values >> 16] << 16 | values & 0xFFFF
     else:
-        chars, kinds = numbered(codes, most + 1)
-    which, count = chars, kinds
+        chars, values = numbered(codes, most + 1)
+    kinds = len(values)
+    which, count, shorter = chars, kinds, {}
     for i in range(1, ORDER):
         if count * kinds > MAX_TABLE >> 3:
-            which, count = numbered(which, count)
-        which, count = which[: len(codes) - i] * kinds + chars[i:], count * kinds
-    which, count = numbered(which[inside], count)
-    place = np.empty(count, np.int64)
-    place[which] = inside
-    return Sequences(np.stack([codes[place + i] for i in range(ORDER)]), which, row[inside])
+            which, shorter[i] = numbered(which, count)
+            count = len(shorter[i])
+        which = which[: len(codes) - i] * kinds
+        which += chars[i:]
+        count *= kinds
+    # The last characters of a row begin no sequence of it.
+    inside, ends = np.ones(len(which), bool), np.cumsum(sizes)
+    for i in range(1, ORDER):
+        last = ends[sizes >= i] - i
+        inside[last[last < len(which)]] = False
+    which, keys = numbered(which[inside], count)
+    grams = np.empty((ORDER, len(keys)), np.uint32)
+    for i in range(ORDER - 1, 0, -1):
+        grams[i], keys = values[keys % kinds], keys // kinds
+        keys = shorter[i][keys] if i in shorter else keys
+    grams[0] = values[keys]
+    return Sequences(grams, which, np.repeat(np.arange(piece.rows), np.maximum(sizes - ORDER + 1, 0)))
 
 
 @dataclass
@@ -131,7 +142,9 @@ class SequenceModel:
 
 def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of values in a sorted table, and whether they are there."""
-    at = np.searchsorted(table, values)
+    # In ascending order neighbours look at the same part of the table.
+    order, at = np.argsort(values), np.empty(len(values), np.int64)
+    at[order] = np.searchsorted(table, values[order])
     known = at < len(table)
     known[known] = table[at[known]] == values[known]
     return at, known

@@ -32,3 +32,12 @@ def test_sequences_are_counted_without_sorting(monkeypatch):
     assert len(set(names)) == len(names)
     want = Counter((row, t[i : i + 4]) for row, t in enumerate(texts) if t for i in range(len(t) - 3))
     assert Counter((row, names[i]) for row, i in zip(found.row.tolist(), found.which.tolist(), strict=True)) == want
+
+
+def test_sequences_end_with_their_row():
+    """Made-up texts that are mostly too short for a sequence, beside each other."""
+    texts = ["ab", "é", "abcd", "", "xyz", "漢字ab😀", "a", "b", "abc"]
+    (piece,) = pieces(pa.array(texts))
+    found = sequences(piece)
+    names = ["".join(int(c).to_bytes(4, "big").lstrip(b"\0").decode() for c in gram) for gram in found.grams.T]
+    assert [(row, names[i]) for row, i in zip(found.row.tolist(), found.which.tolist(), strict=True)] == [(2, "abcd"), (5, "漢字ab"), (5, "字ab😀")]
